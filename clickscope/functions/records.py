@@ -56,7 +56,7 @@ def update_kv_field(c: Column | str, field: str, value: str, sep: str = "|") ->
     """Replace the value of the first ``field`` pair; keep order; never add a field."""
     splitter = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
     parts = F.split(_col(c), splitter)
-    keys = F.transform(parts, lambda p: F.when(F.size(F.split(p, "=")) == 2, F.split(p, "=")[0]))
+    keys = F.transform(parts, lambda p: F.when(F.size(F.split(p, "=")) == 2, F.get(F.split(p, "="), 0)))
     first = F.array_position(keys, F.lit(field))
     updated = F.transform(
         parts,

@@ -1,11 +1,13 @@
 """Result tables with keyed write semantics on plain Parquet folders.
 
-Streaming sinks are versioned by batch id: each micro-batch writes its rows to
-``<table>/batch_id=<id>`` with dynamic partition overwrite, so a batch
-delivered twice rewrites the same folder and changes nothing.  Readers resolve
-the current content from the batches (sum for accumulating tables, the latest
-version for upserted keys and replaced groups).  Batch tables replace their
-task's partition the same way.
+Streaming sinks are versioned by micro-batch id: each batch writes its rows
+to ``<table>/batch_id=<id>`` with dynamic partition overwrite, so a batch
+delivered twice rewrites the same folder and changes nothing.  Readers
+resolve the current content from the batches: the sum for accumulating
+tables, the latest version per key for upserted tables, the latest batch
+per group for group-replaced tables.  A batch reads only versions from
+batches before it, so a retried batch sees exactly what its first attempt saw.
+Batch jobs replace their task's partition the same way.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,41 +33,51 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
        .parquet(path))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store ``df`` as version ``batch_id`` of the table at ``path``.
 
+    An empty batch still writes its (empty) version, so a batch folder exists
+    for every applied batch.
+    """
+    write_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), path, ["batch_id"])
 
-def sink_append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append rows as batch ``batch_id``; replaying the batch replaces its rows."""
-    write_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), path, ["batch_id"])
 
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """All stored versions (with ``batch_id``), optionally only those before a batch."""
+    full = f"{schema}, batch_id bigint"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    t = spark.read.schema(full).parquet(path)
+    return t if before is None else t.where(F.col("batch_id") < F.lit(int(before)))
 
-def sink_accumulate(df: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch's counts to the stored totals; a replayed batch id adds nothing."""
-    sink_append_batch(df, path, batch_id)
 
+def accumulated(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Totals of an accumulating table: the sum of ``value`` over all batches."""
+    return batches.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
-def read_accumulated(spark: SparkSession, path: str, keys: Sequence[str], value: str, schema: str) -> DataFrame:
-    """Totals of an accumulating table: the sum over all applied batches."""
-    t = read_or_empty(spark, path, schema + ", batch_id bigint")
-    return t.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
-
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Current rows of an upserted table: per key, the row of the latest batch."""
-    t = read_or_empty(spark, path, schema + ", batch_id bigint")
+def upserted(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Current rows of an upserted table: per key (nulls equal), the latest batch's row."""
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.desc("batch_id"))
-    return t.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")
+    return batches.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")
 
 
-def read_replaced_groups(spark: SparkSession, path: str, groups: Sequence[str], schema: str) -> DataFrame:
-    """Current rows of a group-replaced table: per group, all rows of its latest batch."""
-    t = read_or_empty(spark, path, schema + ", batch_id bigint")
+def replaced_groups(batches: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Current rows of a group-replaced table: per group, every row of its latest batch."""
     w = Window.partitionBy(*[F.col(g) for g in groups])
-    return (t.withColumn("__latest", F.max("batch_id").over(w))
-             .where(F.col("batch_id") == F.col("__latest")).drop("__latest", "batch_id"))
+    return (batches.withColumn("__latest", F.max("batch_id").over(w))
+            .where(F.col("batch_id") == F.col("__latest")).drop("__latest", "batch_id"))
+
+
+def upsert_add(prior: DataFrame, delta: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """New totals of the keys in ``delta``: the prior total (0 if new) plus the delta.
+
+    The join is null-safe, so null key parts form their own groups.
+    """
+    cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]
+    j = delta.alias("d").join(prior.alias("p"), cond, "left")
+    return j.select(*[F.col(f"d.{k}").alias(k) for k in keys],
+                    (F.col(f"d.{value}") + F.coalesce(F.col(f"p.{value}"), F.lit(0))).cast("bigint").alias(value))
 
 
 def replace_task_rows(df: DataFrame, path: str) -> None:
