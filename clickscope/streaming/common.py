@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,19 +12,26 @@ from ..config import checkpoint_root, use_utc
 def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table or folder of Parquet files as a streaming source with a declared schema.
 
-    ``path`` may be one ``name.parquet`` file (read through a file-name filter
-    on its folder) or a folder that receives new files over time.
+    ``path`` may be one Parquet file (read through a file-name filter on its
+    folder), a folder that receives new files over time, or a glob.
     """
     use_utc(spark)
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path.rstrip("/"))
+    if "*" not in path and _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return r.option("pathGlobFilter", name).parquet(folder)
     return r.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def run_folder(spark: SparkSession, job: str, source: str, run_dir: str | None = None) -> str:
     """Folder holding a streaming job's checkpoint and tables.
 
