@@ -106,10 +106,14 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
     """For each key on either side, both sides' value lists (empty when absent).
 
     Each side is aggregated before the join, so the full outer join sees one
-    row per key and side; null keys meet null keys.
+    row per key and side; null keys meet null keys and null values are kept.
     """
-    lt = left.groupBy(key).agg(F.collect_list(left_value).alias(left_out))
-    rt = right.groupBy(key).agg(F.collect_list(right_value).alias(right_out))
+    def values(v: str, out: str) -> Column:
+        # wrapping each value in a struct keeps null values in the list
+        return F.transform(F.collect_list(F.struct(F.col(v).alias("v"))), lambda s: s["v"]).alias(out)
+
+    lt = left.groupBy(key).agg(values(left_value, left_out))
+    rt = right.groupBy(key).agg(values(right_value, right_out))
     j = lt.alias("l").join(rt.alias("r"), F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")), "full")
     return j.select(
         F.coalesce(F.col(f"l.{key}"), F.col(f"r.{key}")).alias(key),

@@ -12,7 +12,9 @@ from ..operators.relational import count_distinct_by_key, top_k, top_n_per_group
 from ..sources.catalog import load_table, save_table
 from ..sources.text import read_lines
 
-DEVICE_ORDER = [F.desc("up_total"), F.desc("down_total"), F.desc("first_time"), F.asc("device_id")]
+def device_order() -> list[Column]:
+    """Upload, download, first time (all descending), then device id."""
+    return [F.desc("up_total"), F.desc("down_total"), F.desc("first_time"), F.asc("device_id")]
 
 
 def parse_device_lines(lines: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def device_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def device_top10_traffic(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` devices with most upload (then download, later first time, id)."""
-    top = top_k(device_traffic(spark, root), DEVICE_ORDER, k)
+    top = top_k(device_traffic(spark, root), device_order(), k)
     return top.select("rank", "device_id", "first_time", "up_total", "down_total")
 
 

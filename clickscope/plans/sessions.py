@@ -190,14 +190,16 @@ def category_counts(actions: DataFrame) -> DataFrame:
                  F.sum("p").cast("bigint").alias("pay_count")))
 
 
-CATEGORY_ORDER = [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
+def category_order() -> list[Column]:
+    """Clicks, orders, pays (all descending), then category id."""
+    return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
 
 def top_categories(actions: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` categories by clicks, orders, pays (descending), then id; ranked 1..k."""
     counts = category_counts(actions)
-    top = counts.orderBy(*CATEGORY_ORDER).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*CATEGORY_ORDER)))
+    top = counts.orderBy(*category_order()).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*category_order())))
 
 
 def top_sessions_per_category(actions: DataFrame, categories: DataFrame, k: int = 10) -> DataFrame:

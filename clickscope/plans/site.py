@@ -18,8 +18,14 @@ from ..sources.tables import read_table
 #: Report date used when none is given.
 DEFAULT_REPORT_DATE = "2024-03-15"
 
-IS_VIEW = F.col("action") == F.lit("view")
-IS_REGISTER = F.col("action") == F.lit("register")
+
+
+def is_view() -> Column:
+    return F.col("action") == F.lit("view")
+
+
+def is_register() -> Column:
+    return F.col("action") == F.lit("register")
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +34,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _day_views(spark: SparkSession, root: str, report_date: str) -> DataFrame:
-    return _log(spark, root).where((F.col("date") == F.lit(report_date)) & IS_VIEW)
+    return _log(spark, root).where((F.col("date") == F.lit(report_date)) & is_view())
 
 
 def page_views(views: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,8 +67,8 @@ def daily_section_views(spark: SparkSession, root: str, report_date: str = DEFAU
 def daily_registration_rate(spark: SparkSession, root: str, report_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Registrations over anonymous views on ``report_date`` (may exceed 1)."""
     day = _log(spark, root).where(F.col("date") == F.lit(report_date))
-    agg = day.agg(F.count_if(IS_REGISTER).alias("registrations"),
-                  F.count_if(IS_VIEW & F.col("userid").isNull()).alias("anonymous_views"))
+    agg = day.agg(F.count_if(is_register()).alias("registrations"),
+                  F.count_if(is_view() & F.col("userid").isNull()).alias("anonymous_views"))
     return agg.select(F.lit(report_date).cast("date").alias("report_date"),
                       F.col("registrations").cast("bigint"), F.col("anonymous_views").cast("bigint"),
                       rounded_ratio("registrations", "anonymous_views").alias("registration_rate"))
@@ -85,7 +91,7 @@ def daily_summary(log: DataFrame) -> DataFrame:
     partial aggregations, so a heavy account is combined map-side.
     """
     per_user = log.groupBy("date", "userid").agg(
-        F.count_if(IS_VIEW).alias("views"), F.count_if(IS_REGISTER).alias("regs"))
+        F.count_if(is_view()).alias("views"), F.count_if(is_register()).alias("regs"))
     signed = F.col("userid").isNotNull()
 
     def total(c: Column) -> Column:
@@ -110,7 +116,7 @@ def site_daily_report(spark: SparkSession, root: str, out_dir: str | None = None
     """Daily report for every date, with per-page and per-section breakdowns written beside it."""
     out = (out_dir or output_root(spark)).rstrip("/")
     log = _log(spark, root)
-    views = log.where(IS_VIEW)
+    views = log.where(is_view())
     pages = page_views(views, ["date", "pageid"]).join(
         page_visitors(views, ["date", "pageid"]), ["date", "pageid"], "inner")
     pages.write.mode("overwrite").partitionBy("date").parquet(f"{out}/site_daily_page_report")
@@ -126,7 +132,7 @@ def approx_daily_page_visitors(spark: SparkSession, root: str, rsd: float = 0.01
     HyperLogLog++ sketches merge map-side, so memory per group is fixed no
     matter how many visitors a page has; anonymous views add one visitor.
     """
-    views = _log(spark, root).where(IS_VIEW)
+    views = _log(spark, root).where(is_view())
     return views.groupBy("date", "pageid").agg(
         F.count(F.lit(1)).alias("views"),
         (F.approx_count_distinct("userid", rsd)
