@@ -16,18 +16,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for checkpoints: ``spark.checkpoint.dir`` as the cluster names it.
 
     Streaming checkpoints and lineage cuts live under it, so they survive the
-    loss of any executor.  Raises when the session does not name one.
+    loss of any executor.  When the session names none, a folder inside the
+    warehouse (also shared storage on a cluster) is used instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
+        return f"{output_root(spark)}/_checkpoints"
+    if root.startswith("file:"):
+        root = root[len("file:"):]
     return root.rstrip("/")
 
 

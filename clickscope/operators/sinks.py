@@ -42,13 +42,30 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     write_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), path, ["batch_id"])
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """All stored versions (with ``batch_id``), optionally only those before a batch."""
+def _has_batches(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None,
+                 only: int | None = None) -> DataFrame:
+    """Stored versions (with ``batch_id``): all, those before a batch, or one batch.
+
+    Only ``batch_id=*`` folders are read, through a fresh listing, so a table
+    being written by the same micro-batch is never read half-made.
+    """
     full = f"{schema}, batch_id bigint"
-    if not path_exists(spark, path):
+    if not _has_batches(spark, path):
         return spark.createDataFrame([], full)
-    t = spark.read.schema(full).parquet(path)
-    return t if before is None else t.where(F.col("batch_id") < F.lit(int(before)))
+    t = spark.read.schema(full).option("basePath", path).parquet(f"{path}/batch_id=*")
+    if before is not None:
+        t = t.where(F.col("batch_id") < F.lit(int(before)))
+    if only is not None:
+        t = t.where(F.col("batch_id") == F.lit(int(only)))
+    return t
 
 
 def accumulated(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -28,10 +28,9 @@ def spark(scratch):
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield s
 
 
