@@ -65,10 +65,17 @@ def start_views(actions: DataFrame, first_page: int) -> DataFrame:
 
 
 def conversion_rates(transitions: DataFrame, starts: DataFrame) -> DataFrame:
-    """Hop 1 over start views; each later hop over the previous hop's transitions."""
-    prev = F.lag("transition_count").over(Window.orderBy("step"))
-    return (transitions.crossJoin(F.broadcast(starts.select("start_views")))
-            .withColumn("__den", F.when(F.col("step") == 1, F.col("start_views")).otherwise(prev))
+    """Hop 1 over start views; each later hop over the previous hop's transitions.
+
+    The start views enter as step 0 of the same small step table, so one
+    ``lag`` over the step order gives every denominator.
+    """
+    base = starts.select(F.lit(0).alias("step"), F.lit(None).cast("bigint").alias("from_page"),
+                         F.lit(None).cast("bigint").alias("to_page"),
+                         F.col("start_views").alias("transition_count"))
+    steps = base.unionByName(transitions)
+    den = F.lag("transition_count").over(Window.orderBy("step"))
+    return (steps.withColumn("__den", den).where(F.col("step") > 0)
             .select("step", "from_page", "to_page", "transition_count",
                     rounded_ratio("transition_count", "__den").alias("conversion_rate")))
 

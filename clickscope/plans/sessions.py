@@ -148,22 +148,29 @@ def sample_quotas(kept: DataFrame, n: int) -> DataFrame:
     return with_days.select("date", "hour", "hour_count", "day_count", quota.alias("quota"))
 
 
-def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int, salts: int = 16) -> DataFrame:
     """Exactly ``quota`` sessions per start hour, uniformly, without replacement.
 
     Sessions are ordered within their hour by ``md5(seed:session_id)``, a
     seeded pseudo-random permutation that any engine reproduces, and the first
-    ``quota`` are kept.  Quotas are one row per hour, a bounded broadcast.
+    ``quota`` are kept.  Each hour is first cut to ``quota`` rows per salt
+    bucket (a hash of the session id), so a crowded hour is ranked in
+    ``salts`` tasks and the final per-hour ranking sees at most
+    ``salts * quota`` rows.  Quotas are one row per hour, a bounded broadcast.
     """
     keyed = kept.where(F.col("start_time").isNotNull()).withColumns({
         "date": F.to_date("start_time"), "hour": F.hour("start_time"),
         "__r": F.md5(F.concat(F.lit(f"{seed}:"), F.col("session_id"))),
+        "__salt": F.pmod(F.xxhash64("session_id"), F.lit(salts)),
     })
-    w = Window.partitionBy("date", "hour").orderBy("__r", "session_id")
-    return (keyed.join(F.broadcast(quotas.select("date", "hour", "quota")), ["date", "hour"])
-            .withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") <= F.col("quota"))
-            .drop("__rn", "__r", "quota"))
+    order = ["__r", "session_id"]
+    w_salt = Window.partitionBy("date", "hour", "__salt").orderBy(*order)
+    w_hour = Window.partitionBy("date", "hour").orderBy(*order)
+    quota = F.broadcast(quotas.select("date", "hour", "quota").where(F.col("quota") > 0))
+    return (keyed.join(quota, ["date", "hour"])
+            .withColumn("__rn", F.row_number().over(w_salt)).where(F.col("__rn") <= F.col("quota"))
+            .withColumn("__rn", F.row_number().over(w_hour)).where(F.col("__rn") <= F.col("quota"))
+            .drop("__rn", "__r", "__salt", "quota"))
 
 
 def category_counts(actions: DataFrame) -> DataFrame:
