@@ -1,12 +1,13 @@
 """Result tables with keyed write semantics on plain Parquet folders.
 
 Streaming sinks are versioned by micro-batch id: each batch writes its rows
-to ``<table>/batch_id=<id>`` with dynamic partition overwrite, so a batch
-delivered twice rewrites the same folder and changes nothing.  Readers
-resolve the current content from the batches: the sum for accumulating
-tables, the latest version per key for upserted tables, the latest batch
-per group for group-replaced tables.  A batch reads only versions from
-batches before it, so a retried batch sees exactly what its first attempt saw.
+to ``<table>/versions/batch_id=<id>`` with dynamic partition overwrite, so a
+batch delivered twice rewrites the same folder and changes nothing.  Readers
+resolve the current content from the versions: the sum for accumulating
+tables, the latest version per key for upserted tables, the latest batch per
+group for group-replaced tables.  A batch reads only versions from batches
+before it, so a retried batch sees exactly what its first attempt saw, and
+periodic snapshots keep the versions a reader combines few.
 Batch jobs replace their task's partition the same way.
 """
 
@@ -42,30 +43,37 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     write_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), path, ["batch_id"])
 
 
-def _has_batches(spark: SparkSession, path: str) -> bool:
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the ``batch_id=<id>`` folders under ``path`` (one directory listing)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*")
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
+    found = fs.globStatus(p) or []
+    out = []
+    for st in found:
+        name = st.getPath().getName()
+        try:
+            out.append(int(name.split("=", 1)[1]))
+        except ValueError:
+            continue
+    return sorted(out)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None,
-                 only: int | None = None) -> DataFrame:
-    """Stored versions (with ``batch_id``): all, those before a batch, or one batch.
+                 only: int | None = None, after: int | None = None) -> DataFrame:
+    """Stored versions (with ``batch_id``): all, or those in a range of batches, or one batch.
 
-    Only ``batch_id=*`` folders are read, through a fresh listing, so a table
-    being written by the same micro-batch is never read half-made.
+    The wanted ``batch_id=*`` folders are found by a fresh listing and read
+    by name, so a table written by the same micro-batch is never read
+    half-made and old versions cost no reading.
     """
     full = f"{schema}, batch_id bigint"
-    if not _has_batches(spark, path):
+    ids = [i for i in batch_ids(spark, path)
+           if (before is None or i < before) and (after is None or i > after) and (only is None or i == only)]
+    if not ids:
         return spark.createDataFrame([], full)
-    t = spark.read.schema(full).option("basePath", path).parquet(f"{path}/batch_id=*")
-    if before is not None:
-        t = t.where(F.col("batch_id") < F.lit(int(before)))
-    if only is not None:
-        t = t.where(F.col("batch_id") == F.lit(int(only)))
-    return t
+    return (spark.read.schema(full).option("basePath", path)
+            .parquet(*[f"{path}/batch_id={i}" for i in ids]))
 
 
 def accumulated(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -97,6 +105,70 @@ def upsert_add(prior: DataFrame, delta: DataFrame, keys: Sequence[str], value: s
                     (F.col(f"d.{value}") + F.coalesce(F.col(f"p.{value}"), F.lit(0))).cast("bigint").alias(value))
 
 
+class VersionedTable:
+    """A table kept as per-batch versions plus periodic snapshots.
+
+    ``kind`` says how versions combine: ``log`` (every row counts),
+    ``sum`` (``value`` added per key), ``upsert`` (latest row per key) or
+    ``groups`` (all rows of the latest batch per group, ``keys`` naming the
+    group).  Versions live in ``<path>/versions/batch_id=<id>``; a snapshot
+    written at batch ``s`` holds the resolved table as of ``s`` in
+    ``<path>/snapshots/batch_id=<s>``, so readers combine one snapshot with
+    the versions after it instead of the whole history.
+    """
+
+    def __init__(self, path: str, schema: str, kind: str = "log", keys: Sequence[str] = (),
+                 value: str | None = None):
+        if kind not in ("log", "sum", "upsert", "groups"):
+            raise ValueError(f"unknown table kind {kind}")
+        self.path, self.schema, self.kind, self.keys, self.value = path, schema, kind, list(keys), value
+
+    @property
+    def versions_path(self) -> str:
+        return f"{self.path}/versions"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.versions_path, batch_id)
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows that batch ``batch_id`` wrote."""
+        return read_batches(spark, self.versions_path, self.schema, only=batch_id).drop("batch_id")
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        if self.kind == "sum":
+            return accumulated(rows, self.keys, self.value)
+        if self.kind == "upsert":
+            return upserted(rows, self.keys)
+        if self.kind == "groups":
+            return replaced_groups(rows, self.keys)
+        return rows.drop("batch_id")
+
+    def _rows(self, spark: SparkSession, before: int | None) -> DataFrame:
+        snap = None
+        if self.kind != "log":
+            snaps = [i for i in batch_ids(spark, self.snapshots_path) if before is None or i < before]
+            snap = snaps[-1] if snaps else None
+        rows = read_batches(spark, self.versions_path, self.schema, before=before, after=snap)
+        if snap is not None:
+            rows = read_batches(spark, self.snapshots_path, self.schema, only=snap).unionByName(rows)
+        return rows
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The resolved table, from all batches or only those before ``before``."""
+        return self._resolve(self._rows(spark, before))
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Snapshot the table as of ``batch_id`` (inclusive); a replay rewrites the same snapshot."""
+        if self.kind == "log":
+            return
+        state = self.current(spark, before=batch_id + 1)
+        write_batch(state, self.snapshots_path, batch_id)
+
+
 def replace_task_rows(df: DataFrame, path: str) -> None:
     """Write a task's result rows, replacing that task's earlier rows only."""
     write_partitions(df, path, ["task_id"])

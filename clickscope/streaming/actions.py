@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import parse_action_time
 from ..operators.relational import top_n_per_group
-from ..operators.sinks import read_batches, upserted, write_batch
+from ..operators.sinks import VersionedTable
 from .common import run_available, run_folder, stream_table
 
 ACTION_SCHEMA = (
@@ -37,19 +37,21 @@ def _windowed_counts(events: DataFrame, keys: list[str], late_delay: str | None)
 
 
 def _run(spark: SparkSession, root: str, job: str, counts_of, schema: str, keys: list[str],
-         late_delay: str | None, run_dir: str | None) -> DataFrame:
+         late_delay: str | None, run_dir: str | None, compact_every: int = 20) -> DataFrame:
     source = f"{root.rstrip('/')}/user_visit_action.parquet"
     folder = run_folder(spark, job, source, run_dir)
-    out = f"{folder}/tables/counts"
+    table = VersionedTable(f"{folder}/tables/counts", schema, "upsert", ["window_start", *keys])
     stream = stream_table(spark, source, ACTION_SCHEMA)
     timed = stream.withColumn("t", parse_action_time("action_time")).where(F.col("t").isNotNull())
     counts = _windowed_counts(counts_of(timed), keys, late_delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        table.write(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact(batch.sparkSession, batch_id)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/checkpoint")
-    return upserted(read_batches(spark, out, schema), ["window_start", *keys])
+    return table.current(spark)
 
 
 def stream_hot_terms(spark: SparkSession, root: str, late_delay: str | None = None,

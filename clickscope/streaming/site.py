@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.sinks import accumulated, read_batches, write_batch
+from ..operators.sinks import VersionedTable
 from .common import run_available, run_folder, stream_table
 
 NEWS_SCHEMA = "date string, ts_ms bigint, userid bigint, pageid bigint, section string, action string"
@@ -41,15 +41,25 @@ def batch_registrations(log: DataFrame, length: str) -> DataFrame:
             .groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("registrations")))
 
 
+def site_table_set(folder: str) -> tuple[VersionedTable, VersionedTable]:
+    """Accumulated per-visitor view counts and per-window registrations of a run."""
+    return (VersionedTable(f"{folder}/tables/visits", VISITS_SCHEMA, "sum", VISIT_KEYS, "views"),
+            VersionedTable(f"{folder}/tables/registrations", REGS_SCHEMA, "sum", WINDOW_KEYS, "registrations"))
+
+
 def run_site_stream(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
-                    run_dir: str | None = None) -> str:
+                    run_dir: str | None = None, compact_every: int = 20) -> str:
     """Consume the site log as a stream and return the run folder holding its tables."""
     source = f"{root.rstrip('/')}/news_access.parquet"
     folder = run_folder(spark, f"news_realtime-{length.replace(' ', '')}", source, run_dir)
+    visits, regs = site_table_set(folder)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_visits(batch, length), f"{folder}/tables/visits", batch_id)
-        write_batch(batch_registrations(batch, length), f"{folder}/tables/registrations", batch_id)
+        visits.write(batch_visits(batch, length), batch_id)
+        regs.write(batch_registrations(batch, length), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            visits.compact(batch.sparkSession, batch_id)
+            regs.compact(batch.sparkSession, batch_id)
 
     log = stream_table(spark, source, NEWS_SCHEMA)
     run_available(log.writeStream.foreachBatch(sink), f"{folder}/checkpoint")
@@ -57,10 +67,8 @@ def run_site_stream(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW
 
 
 def site_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    visits = accumulated(read_batches(spark, f"{folder}/tables/visits", VISITS_SCHEMA), VISIT_KEYS, "views")
-    regs = accumulated(read_batches(spark, f"{folder}/tables/registrations", REGS_SCHEMA),
-                       WINDOW_KEYS, "registrations")
-    return visits, regs
+    visits, regs = site_table_set(folder)
+    return visits.current(spark), regs.current(spark)
 
 
 def _visitors(visits: DataFrame) -> DataFrame:
