@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..config import output_root, use_utc
 from ..functions.ratios import rounded_ratio
 from ..functions.times import parse_action_time
-from ..operators.relational import scan_date_range
+from ..operators.relational import previous_in_group, scan_date_range
 from ..operators.sinks import replace_task_rows
 from ..sources.tables import read_table
 from .params import load_task
@@ -42,9 +42,8 @@ def adjacent_pages(actions: DataFrame) -> DataFrame:
     t = parse_action_time("action_time")
     rows = (actions.select("session_id", "page_id", t.alias("t"))
             .where(F.col("t").isNotNull() & F.col("page_id").isNotNull()))
-    w = Window.partitionBy("session_id").orderBy("t", "page_id")
-    return (rows.withColumn("from_page", F.lag("page_id").over(w))
-            .where(F.col("from_page").isNotNull())
+    paired = previous_in_group(rows, "session_id", [F.col("t"), F.col("page_id")], "page_id", "from_page")
+    return (paired.where(F.col("from_page").isNotNull())
             .select("from_page", F.col("page_id").alias("to_page")))
 
 
