@@ -36,3 +36,27 @@ def output_root(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")
+
+
+class Materialized:
+    """A DataFrame written once to the shared checkpoint folder and read back.
+
+    Several outputs of one job can then read the same rows without
+    recomputing them, and without depending on cached blocks that a lost
+    executor would take with it.  ``release`` removes the folder this object
+    wrote, and nothing else.
+    """
+
+    def __init__(self, df, name: str):
+        import uuid
+
+        spark = df.sparkSession
+        self._spark = spark
+        self.path = f"{checkpoint_root(spark)}/materialized/{name}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(self.path)
+        self.df = spark.read.parquet(self.path)
+
+    def release(self) -> None:
+        jvm = self._spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        p.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import output_root, use_utc
+from ..config import Materialized, output_root, use_utc
 from ..functions.lists import id_items, sorted_joined
 from ..functions.ratios import rounded_ratio
 from ..functions.times import parse_action_time, seconds_between
@@ -333,14 +332,16 @@ def session_analysis_task(spark: SparkSession, root: str, task_id: int = DEFAULT
     Writes six tables under ``out_dir`` (default: the warehouse), each
     partitioned by ``task_id`` so a rerun replaces exactly that task's rows.
     The kept sessions and their actions feed several outputs, so they are
-    persisted (memory, spilling to disk) for the run and released afterwards.
+    written once to the shared checkpoint folder (which also cuts their
+    lineage) and removed when the task is done.
     """
     p = load_task(spark, root, task_id)
     out = (out_dir or output_root(spark)).rstrip("/")
     actions = range_actions(_actions(spark, root), p.start_date, p.end_date)
-    kept = cohort_sessions(actions, read_table(spark, root, "user_info"), p)
-    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    acts = cohort_actions(actions, kept, p).persist(StorageLevel.MEMORY_AND_DISK)
+    kept_m = Materialized(cohort_sessions(actions, read_table(spark, root, "user_info"), p),
+                          f"task-{task_id}-sessions")
+    acts_m = Materialized(cohort_actions(actions, kept_m.df, p), f"task-{task_id}-actions")
+    kept, acts = kept_m.df, acts_m.df
     try:
         tag = F.lit(task_id).cast("bigint").alias("task_id")
         stat = length_stats(kept).select(tag, "*")
@@ -348,7 +349,7 @@ def session_analysis_task(spark: SparkSession, root: str, task_id: int = DEFAULT
 
         sample = stratified_sample(kept, sample_quotas(kept, n), seed)
         replace_task_rows(sample_rows_out(sample, task_id), f"{out}/session_random_extract")
-        replace_task_rows(detail_rows(actions, sample, task_id, broadcast=n <= 100_000),
+        replace_task_rows(detail_rows(acts, sample, task_id, broadcast=n <= 100_000),
                           f"{out}/session_detail")
 
         top = top_categories(acts, 10)
@@ -359,7 +360,7 @@ def session_analysis_task(spark: SparkSession, root: str, task_id: int = DEFAULT
                           f"{out}/top10_session")
         replace_task_rows(detail_rows(acts, sessions, task_id), f"{out}/top10_session_detail")
     finally:
-        acts.unpersist()
-        kept.unpersist()
+        acts_m.release()
+        kept_m.release()
     result = spark.read.parquet(f"{out}/session_aggr_stat").where(F.col("task_id") == task_id)
     return result.select(F.col("task_id").cast("bigint"), *[c for c in result.columns if c != "task_id"])
