@@ -43,6 +43,6 @@ def lines(c: Column | str) -> Column:
     return F.split(F.regexp_replace(_col(c), "\n$", ""), "\n")
 
 
-def sorted_joined(arr: Column, sep: str = ",") -> Column:
-    """Array to sorted text joined by ``sep``; an empty array gives empty text."""
-    return F.coalesce(F.array_join(F.array_sort(arr.cast("array<string>")), sep), F.lit(""))
+def joined_text(arr: Column, sep: str = ",") -> Column:
+    """Array items as text joined by ``sep`` in array order; an empty array gives empty text."""
+    return F.coalesce(F.array_join(arr.cast("array<string>"), sep), F.lit(""))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import Materialized, output_root, use_utc
-from ..functions.lists import id_items, sorted_joined
+from ..functions.lists import id_items, joined_text
 from ..functions.ratios import rounded_ratio
 from ..functions.times import parse_action_time, seconds_between
 from ..operators.relational import (
@@ -229,8 +229,8 @@ def detail_rows(actions: DataFrame, sessions: DataFrame, task_id: int, broadcast
 def sample_rows_out(sample: DataFrame, task_id: int) -> DataFrame:
     return sample.select(
         F.lit(task_id).cast("bigint").alias("task_id"), "session_id", "start_time",
-        sorted_joined(F.col("search_keywords")).alias("search_keywords"),
-        sorted_joined(F.col("click_category_ids")).alias("click_category_ids"),
+        joined_text(F.col("search_keywords")).alias("search_keywords"),
+        joined_text(F.col("click_category_ids")).alias("click_category_ids"),
     )
 
 
