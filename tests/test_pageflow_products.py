@@ -58,3 +58,30 @@ def test_area_tiers_on_exact_text(spark):
     from clickscope.functions.records import label_by_rules
     got = [r[0] for r in df.select(label_by_rules("area", products.AREA_TIERS, "D")).collect()]
     assert got == ["A", "B", "C", "D", "D"]
+
+
+def test_transitions_equal_a_brute_force_count(spark, tables):
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for s in range(30):
+        for _ in range(rng.randint(1, 15)):
+            sec = rng.randint(0, 20)
+            time = None if rng.random() < 0.1 else f"2024-03-01 10:00:{sec:02d}"
+            page = None if rng.random() < 0.1 else rng.randint(1, 4)
+            rows.append(action(f"s{s}", time, page=page))
+    root = tables(user_visit_action=(rows, ACTION_DDL))
+    flow = [1, 2, 3, 1, 2]
+    pairs = {}
+    by_session = {}
+    for r in rows:
+        if r[4] is not None and r[3] is not None:
+            by_session.setdefault(r[2], []).append((r[4], r[3]))
+    for acts in by_session.values():
+        acts.sort()
+        for (_, a), (_, b) in zip(acts, acts[1:]):
+            pairs[(a, b)] = pairs.get((a, b), 0) + 1
+    want = [pairs.get((a, b), 0) for a, b in zip(flow, flow[1:])]
+    got = [r["transition_count"] for r in pageflow.page_transitions(spark, root, flow=flow).orderBy("step").collect()]
+    assert got == want
