@@ -38,11 +38,6 @@ def words(c: Column | str, sep: str = " ") -> Column:
     return F.filter(F.split(_col(c), sep), lambda x: x != "")
 
 
-def lines(c: Column | str) -> Column:
-    """Lines of a text split on newline; a trailing newline adds no empty line."""
-    return F.split(F.regexp_replace(_col(c), "\n$", ""), "\n")
-
-
 def joined_text(arr: Column, sep: str = ",") -> Column:
     """Array items as text joined by ``sep`` in array order; an empty array gives empty text."""
     return F.coalesce(F.array_join(arr.cast("array<string>"), sep), F.lit(""))

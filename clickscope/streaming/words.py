@@ -52,5 +52,9 @@ def running_counts(spark: SparkSession, folder: str, through_batch: int | None =
 
 
 def running_word_count_stream(docs: DataFrame) -> DataFrame:
-    """Running word counts as a stateful streaming aggregation (update or complete mode)."""
+    """Running word counts kept in Spark's state store.
+
+    On a streaming DataFrame the grouped count is a stateful aggregation
+    whose state never expires; write it in update or complete mode.
+    """
     return batch_word_counts(docs)

@@ -101,3 +101,19 @@ def test_versioned_tables_resolve_the_same_with_snapshots(spark, scratch):
             assert sorted(plain.current(spark, before).collect()) == sorted(snap.current(spark, before).collect()), kind
     total = {r["k"]: r["n"] for r in VersionedTable(f"{scratch}/vt-sum-snap", ddl, "sum", ["k"], "n").current(spark).collect()}
     assert total == {"a": 5, "b": 3, "c": 5}
+
+
+def test_session_summary_does_not_depend_on_partitioning(spark):
+    import random
+
+    from clickscope.plans.sessions import summarize_sessions
+    from .conftest import ACTION_DDL, action
+
+    rng = random.Random(3)
+    rows = [action(f"s{rng.randint(0, 9)}", f"2024-03-01 {rng.randint(0, 23)}:{rng.randint(0, 59):02d}:00",
+                   user=rng.choice([1, 2, None]), kw=rng.choice(["a", "b", "", None]),
+                   click_cat=rng.choice([1, 2, None])) for _ in range(200)]
+    df = spark.createDataFrame(rows, ACTION_DDL)
+    one = sorted_rows(summarize_sessions(df.coalesce(1)).collect())
+    for n in (3, 17):
+        assert sorted_rows(summarize_sessions(df.repartition(n)).collect()) == one
