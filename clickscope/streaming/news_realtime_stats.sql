@@ -1,4 +1,4 @@
-WITH e AS (SELECT CAST(to_timestamp(ts_ms // 5000 * 5) AS TIMESTAMP) AS window_start, userid, action FROM news_access),
+WITH e AS (SELECT make_timestamp(ts_ms // 5000 * 5000000) AS window_start, userid, action FROM news_access),
 u AS (SELECT window_start, userid, count(*) AS n FROM e WHERE action = 'view' GROUP BY ALL),
 w AS (SELECT window_start, sum(n)::BIGINT AS page_views, count(*) AS unique_visitors, count(*) FILTER (WHERE n = 1) AS one_view_visitors FROM u GROUP BY ALL),
 r AS (SELECT window_start, count(*) AS registrations FROM e WHERE action = 'register' GROUP BY ALL)

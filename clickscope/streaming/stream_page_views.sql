@@ -1,2 +1,2 @@
-WITH v AS (SELECT CAST(to_timestamp(ts_ms // 5000 * 5) AS TIMESTAMP) AS window_start, pageid, userid FROM news_access WHERE action = 'view')
+WITH v AS (SELECT make_timestamp(ts_ms // 5000 * 5000000) AS window_start, pageid, userid FROM news_access WHERE action = 'view')
 SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, pageid, count(*) AS pv FROM v GROUP BY window_start, pageid
