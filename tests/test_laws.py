@@ -79,3 +79,20 @@ def test_restart_from_checkpoint_changes_nothing(spark, scratch):
     first = sorted(ad_clicks.ad_click_realtime(spark, _root(), run_dir=f"{scratch}/restart").collect(), key=str)
     again = sorted(ad_clicks.ad_click_realtime(spark, _root(), run_dir=f"{scratch}/restart").collect(), key=str)
     assert first == again
+
+
+def test_inferred_product_records_round_trip(spark, scratch):
+    root = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(root):
+        root = _root()
+    inferred = people.product_extend_info_inferred(spark, root, out_dir=f"{scratch}/inferred")
+    raw = spark.read.parquet(f"{root}/product_info.parquet")
+    assert inferred.count() == raw.count()
+    j = inferred.join(raw.select("product_id", "extend_info").withColumnRenamed("extend_info", "raw"), "product_id")
+    readable = j.where(F.col("extend_info").isNotNull())
+    status = F.get_json_object("raw", "$.product_status")
+    mismatch = readable.where(~F.col("extend_info.product_status").cast("string").eqNullSafe(status))
+    assert mismatch.count() == 0
+    keys = F.json_object_keys("raw")
+    lost = j.where(F.col("extend_info").isNull() & keys.isNotNull() & ~F.col("repeated_keys"))
+    assert lost.count() == 0
