@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -34,13 +34,14 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
        .parquet(path))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Store ``df`` as version ``batch_id`` of the table at ``path``.
 
-    An empty batch still writes its (empty) version, so a batch folder exists
-    for every applied batch.
+    ``partition_by`` adds folders below the batch (for example by date) so
+    readers that need only some values prune the rest.
     """
-    write_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), path, ["batch_id"])
+    write_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), path,
+                     ["batch_id", *partition_by])
 
 
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
@@ -60,7 +61,7 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None,
-                 only: int | None = None, after: int | None = None) -> DataFrame:
+                 only: int | None = None, after: int | None = None, where: Column | None = None) -> DataFrame:
     """Stored versions (with ``batch_id``): all, or those in a range of batches, or one batch.
 
     The wanted ``batch_id=*`` folders are found by a fresh listing and read
@@ -72,8 +73,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
            if (before is None or i < before) and (after is None or i > after) and (only is None or i == only)]
     if not ids:
         return spark.createDataFrame([], full)
-    return (spark.read.schema(full).option("basePath", path)
-            .parquet(*[f"{path}/batch_id={i}" for i in ids]))
+    t = spark.read.schema(full).option("basePath", path).parquet(*[f"{path}/batch_id={i}" for i in ids])
+    return t if where is None else t.where(where)
 
 
 def accumulated(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -118,10 +119,13 @@ class VersionedTable:
     """
 
     def __init__(self, path: str, schema: str, kind: str = "log", keys: Sequence[str] = (),
-                 value: str | None = None):
+                 value: str | None = None, partition_by: Sequence[str] = ()):
         if kind not in ("log", "sum", "upsert", "groups"):
             raise ValueError(f"unknown table kind {kind}")
+        if not set(partition_by) <= set(keys):
+            raise ValueError("partition columns must be part of the key")
         self.path, self.schema, self.kind, self.keys, self.value = path, schema, kind, list(keys), value
+        self.partition_by = list(partition_by)
 
     @property
     def versions_path(self) -> str:
@@ -132,7 +136,7 @@ class VersionedTable:
         return f"{self.path}/snapshots"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.versions_path, batch_id)
+        write_batch(df, self.versions_path, batch_id, self.partition_by)
 
     def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows that batch ``batch_id`` wrote."""
@@ -147,26 +151,30 @@ class VersionedTable:
             return replaced_groups(rows, self.keys)
         return rows.drop("batch_id")
 
-    def _rows(self, spark: SparkSession, before: int | None) -> DataFrame:
+    def _rows(self, spark: SparkSession, before: int | None, where: Column | None) -> DataFrame:
         snap = None
         if self.kind != "log":
             snaps = [i for i in batch_ids(spark, self.snapshots_path) if before is None or i < before]
             snap = snaps[-1] if snaps else None
-        rows = read_batches(spark, self.versions_path, self.schema, before=before, after=snap)
+        rows = read_batches(spark, self.versions_path, self.schema, before=before, after=snap, where=where)
         if snap is not None:
-            rows = read_batches(spark, self.snapshots_path, self.schema, only=snap).unionByName(rows)
+            rows = read_batches(spark, self.snapshots_path, self.schema, only=snap, where=where).unionByName(rows)
         return rows
 
-    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The resolved table, from all batches or only those before ``before``."""
-        return self._resolve(self._rows(spark, before))
+    def current(self, spark: SparkSession, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The resolved table, from all batches or only those before ``before``.
+
+        ``where`` may only test key columns (such as the partition column), so
+        it selects whole keys; on a partition column it prunes folders.
+        """
+        return self._resolve(self._rows(spark, before, where))
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Snapshot the table as of ``batch_id`` (inclusive); a replay rewrites the same snapshot."""
         if self.kind == "log":
             return
         state = self.current(spark, before=batch_id + 1)
-        write_batch(state, self.snapshots_path, batch_id)
+        write_batch(state, self.snapshots_path, batch_id, self.partition_by)
 
 
 def replace_task_rows(df: DataFrame, path: str) -> None:
