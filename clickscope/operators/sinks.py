@@ -74,6 +74,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     if not ids:
         return spark.createDataFrame([], full)
     t = spark.read.schema(full).option("basePath", path).parquet(*[f"{path}/batch_id={i}" for i in ids])
+    # partition columns come back last; restore the declared column order
+    t = t.select(*spark.createDataFrame([], full).columns)
     return t if where is None else t.where(where)
 
 
