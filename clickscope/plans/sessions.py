@@ -20,7 +20,7 @@ from ..functions.times import parse_action_time, seconds_between
 from ..operators.relational import (
     all_of, optional_any, optional_equal, optional_range, scan_date_range, top_n_per_group,
 )
-from ..operators.sinks import replace_task_rows
+from ..operators.sinks import path_exists, replace_task_rows
 from ..sources.tables import ACTION_COLUMNS, DETAIL_COLUMNS, read_table
 from .params import TaskParams, load_task
 
@@ -286,38 +286,54 @@ def session_random_extract(spark: SparkSession, root: str, task_id: int = DEFAUL
     return sample_rows_out(stratified_sample(kept, sample_quotas(kept, n), seed), task_id)
 
 
+def _written(spark: SparkSession, df: DataFrame, out_dir: str | None, table: str, task_id: int) -> DataFrame:
+    """Replace the task's rows of ``table`` with ``df`` and return them as read back."""
+    path = f"{(out_dir or output_root(spark)).rstrip('/')}/{table}"
+    replace_task_rows(df, path)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], df.schema)
+    back = spark.read.parquet(path).where(F.col("task_id") == task_id)
+    return back.select(*[F.col(c).cast("bigint") if c == "task_id" else F.col(c) for c in df.columns])
+
+
 def session_sample_details(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
-                           n: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """In-range actions of the sampled sessions, tagged with the task."""
+                           n: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED,
+                           out_dir: str | None = None) -> DataFrame:
+    """In-range actions of the sampled sessions, written to ``session_detail`` for the task."""
     p = load_task(spark, root, task_id)
     actions = _actions(spark, root)
     kept = cohort_sessions(actions, read_table(spark, root, "user_info"), p)
     sample = stratified_sample(kept, sample_quotas(kept, n), seed)
-    return detail_rows(range_actions(actions, p.start_date, p.end_date), sample, task_id,
+    rows = detail_rows(range_actions(actions, p.start_date, p.end_date), sample, task_id,
                        broadcast=n <= 100_000)
+    return _written(spark, rows, out_dir, "session_detail", task_id)
 
 
-def top10_category(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK) -> DataFrame:
-    """Top ten categories of a task's kept sessions."""
+def top10_category(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+                   out_dir: str | None = None) -> DataFrame:
+    """Top ten categories of a task's kept sessions, written to ``top10_category``."""
     acts = session_cohort_actions(spark, root, task_id)
-    return top_categories(acts, 10).select(
+    top = top_categories(acts, 10).select(
         F.lit(task_id).cast("bigint").alias("task_id"), "rank", "category_id",
         "click_count", "order_count", "pay_count")
+    return _written(spark, top, out_dir, "top10_category", task_id)
 
 
-def top10_session(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK) -> DataFrame:
-    """For each top-ten category of a task, its ten most clicking kept sessions."""
+def top10_session(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+                  out_dir: str | None = None) -> DataFrame:
+    """For each top-ten category of a task, its ten most clicking kept sessions (``top10_session``)."""
     acts = session_cohort_actions(spark, root, task_id)
     top = top_sessions_per_category(acts, top_categories(acts, 10), 10)
-    return top.select(F.lit(task_id).cast("bigint").alias("task_id"),
-                      "category_id", "session_id", "click_count")
+    rows = top.select(F.lit(task_id).cast("bigint").alias("task_id"), "category_id", "session_id", "click_count")
+    return _written(spark, rows, out_dir, "top10_session", task_id)
 
 
-def top_session_details(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK) -> DataFrame:
-    """In-range actions of a task's top sessions, each action once."""
+def top_session_details(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+                        out_dir: str | None = None) -> DataFrame:
+    """In-range actions of a task's top sessions, each action once, written apart from the sample's details."""
     acts = session_cohort_actions(spark, root, task_id)
     top = top_sessions_per_category(acts, top_categories(acts, 10), 10)
-    return detail_rows(acts, top, task_id)
+    return _written(spark, detail_rows(acts, top, task_id), out_dir, "top10_session_detail", task_id)
 
 
 OUTPUT_TABLES = ["session_aggr_stat", "session_random_extract", "session_detail",

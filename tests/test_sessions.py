@@ -179,3 +179,14 @@ def test_analysis_task_rerun_replaces_rows(spark, tables, scratch):
             assert df.count() == 1
     with pytest.raises(TaskError):
         sessions.session_analysis_task(spark, root, 2, out_dir=out)
+
+
+def test_task_outputs_with_no_kept_sessions(spark, tables):
+    rows = [action("s", "2024-03-01 1:00:00", click_cat=1)]
+    users = _users((1, "a", "a", 20, "P", "C", "male"))
+    root = tables(user_visit_action=(rows, ACTION_DDL), user_info=users,
+                  analysis_task=([task(1, '{"sex": ["female"]}')], TASK_DDL))
+    out = f"{root}/out"
+    assert sessions.top10_category(spark, root, 1, out_dir=out).count() == 0
+    assert sessions.top_session_details(spark, root, 1, out_dir=out).count() == 0
+    assert sessions.session_length_stats(spark, root, 1).first()["session_count"] == 0
