@@ -109,7 +109,7 @@ def page_conversion_task(spark: SparkSession, root: str, task_id: int = DEFAULT_
     actions = _actions(spark, root, p.start_date, p.end_date)
     rates = conversion_rates(transition_counts(actions, hop_table(spark, flow)),
                              start_views(actions, flow[0]))
-    replace_task_rows(rates.select(F.lit(task_id).cast("bigint").alias("task_id"), "*"), out)
-    back = spark.read.parquet(out).where(F.col("task_id") == task_id)
-    return back.select(F.col("task_id").cast("bigint"), "step", "from_page", "to_page",
-                       "transition_count", "conversion_rate")
+    tagged = rates.select(F.lit(task_id).cast("bigint").alias("task_id"), "*")
+    replace_task_rows(tagged, out)
+    back = spark.read.schema(tagged.schema).parquet(out).where(F.col("task_id") == task_id)
+    return back.select(*tagged.columns)

@@ -292,8 +292,8 @@ def _written(spark: SparkSession, df: DataFrame, out_dir: str | None, table: str
     replace_task_rows(df, path)
     if not path_exists(spark, path):
         return spark.createDataFrame([], df.schema)
-    back = spark.read.parquet(path).where(F.col("task_id") == task_id)
-    return back.select(*[F.col(c).cast("bigint") if c == "task_id" else F.col(c) for c in df.columns])
+    back = spark.read.schema(df.schema).parquet(path).where(F.col("task_id") == task_id)
+    return back.select(*df.columns)
 
 
 def session_sample_details(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
