@@ -32,6 +32,10 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+#: Version of the stream jobs' table layout; a new layout never resumes an old run folder.
+TABLE_LAYOUT = 3
+
+
 def run_folder(spark: SparkSession, job: str, source: str, run_dir: str | None = None) -> str:
     """Folder holding a streaming job's checkpoint and tables.
 
@@ -41,7 +45,7 @@ def run_folder(spark: SparkSession, job: str, source: str, run_dir: str | None =
     """
     if run_dir:
         return run_dir.rstrip("/")
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{source}|{TABLE_LAYOUT}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{job}-{digest}"
 
 

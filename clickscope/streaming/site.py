@@ -21,6 +21,7 @@ DEFAULT_WINDOW = "5 seconds"
 
 VISITS_SCHEMA = "window_start timestamp, window_end timestamp, pageid bigint, userid bigint, views bigint"
 REGS_SCHEMA = "window_start timestamp, window_end timestamp, registrations bigint"
+EVENTS_SCHEMA = "window_start timestamp, window_end timestamp, events bigint"
 VISIT_KEYS = ["window_start", "window_end", "pageid", "userid"]
 WINDOW_KEYS = ["window_start", "window_end"]
 
@@ -41,10 +42,16 @@ def batch_registrations(log: DataFrame, length: str) -> DataFrame:
             .groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("registrations")))
 
 
-def site_table_set(folder: str) -> tuple[VersionedTable, VersionedTable]:
-    """Accumulated per-visitor view counts and per-window registrations of a run."""
+def batch_events(log: DataFrame, length: str) -> DataFrame:
+    """Events of any action per window, so windows without views or registrations still show."""
+    return windowed(log, length).groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("events"))
+
+
+def site_table_set(folder: str) -> tuple[VersionedTable, VersionedTable, VersionedTable]:
+    """Accumulated per-visitor view counts, per-window registrations and per-window events of a run."""
     return (VersionedTable(f"{folder}/tables/visits", VISITS_SCHEMA, "sum", VISIT_KEYS, "views"),
-            VersionedTable(f"{folder}/tables/registrations", REGS_SCHEMA, "sum", WINDOW_KEYS, "registrations"))
+            VersionedTable(f"{folder}/tables/registrations", REGS_SCHEMA, "sum", WINDOW_KEYS, "registrations"),
+            VersionedTable(f"{folder}/tables/events", EVENTS_SCHEMA, "sum", WINDOW_KEYS, "events"))
 
 
 def run_site_stream(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
@@ -52,23 +59,24 @@ def run_site_stream(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW
     """Consume the site log as a stream and return the run folder holding its tables."""
     source = f"{root.rstrip('/')}/news_access.parquet"
     folder = run_folder(spark, f"news_realtime-{length.replace(' ', '')}", source, run_dir)
-    visits, regs = site_table_set(folder)
+    tables = site_table_set(folder)
+    visits, regs, events = tables
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         visits.write(batch_visits(batch, length), batch_id)
         regs.write(batch_registrations(batch, length), batch_id)
+        events.write(batch_events(batch, length), batch_id)
         if (batch_id + 1) % compact_every == 0:
-            visits.compact(batch.sparkSession, batch_id)
-            regs.compact(batch.sparkSession, batch_id)
+            for t in tables:
+                t.compact(batch.sparkSession, batch_id)
 
     log = stream_table(spark, source, NEWS_SCHEMA)
     run_available(log.writeStream.foreachBatch(sink), f"{folder}/checkpoint")
     return folder
 
 
-def site_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    visits, regs = site_table_set(folder)
-    return visits.current(spark), regs.current(spark)
+def site_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tuple(t.current(spark) for t in site_table_set(folder))
 
 
 def _visitors(visits: DataFrame) -> DataFrame:
@@ -79,28 +87,28 @@ def _visitors(visits: DataFrame) -> DataFrame:
 def stream_page_views(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
                       run_dir: str | None = None) -> DataFrame:
     """Views per page in each window."""
-    visits, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    visits, _, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
     return visits.groupBy(*WINDOW_KEYS, "pageid").agg(F.sum("views").cast("bigint").alias("pv"))
 
 
 def stream_page_visitors(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
                          run_dir: str | None = None) -> DataFrame:
     """Distinct visitors per page in each window, anonymous views as one visitor."""
-    visits, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    visits, _, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
     return visits.groupBy(*WINDOW_KEYS, "pageid").agg(F.count(F.lit(1)).alias("uv"))
 
 
 def stream_registrations(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
                          run_dir: str | None = None) -> DataFrame:
     """Registrations in each window that has any."""
-    _, regs = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    _, regs, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
     return regs
 
 
 def stream_bounces(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
                    run_dir: str | None = None) -> DataFrame:
     """Visitors and one-view visitors in each window with a view."""
-    visits, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    visits, _, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
     return _visitors(visits).groupBy(*WINDOW_KEYS).agg(
         F.count(F.lit(1)).alias("visitors"),
         F.count_if(F.col("views") == 1).cast("bigint").alias("one_view_visitors"))
@@ -109,12 +117,12 @@ def stream_bounces(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
 def news_realtime_stats(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
                         run_dir: str | None = None) -> DataFrame:
     """Per window: page views, visitors, registrations and one-view visitors."""
-    visits, regs = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    visits, regs, events = site_tables(spark, run_site_stream(spark, root, length, run_dir))
     views = _visitors(visits).groupBy(*WINDOW_KEYS).agg(
         F.sum("views").cast("bigint").alias("page_views"),
         F.count(F.lit(1)).alias("unique_visitors"),
         F.count_if(F.col("views") == 1).cast("bigint").alias("one_view_visitors"))
-    j = views.join(regs, WINDOW_KEYS, "full")
+    j = events.select(*WINDOW_KEYS).join(views, WINDOW_KEYS, "left").join(regs, WINDOW_KEYS, "left")
     return j.select(
         *WINDOW_KEYS,
         F.coalesce("page_views", F.lit(0)).cast("bigint").alias("page_views"),
