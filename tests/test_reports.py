@@ -61,3 +61,25 @@ def test_words_and_lines(spark, tables):
     assert words == {"a": 2, "b": 4, "c": 2, "x\r": 1, "x": 1}
     lines = {r["line"]: r["occurrences"] for r in corpus.document_line_counts(spark, root).collect()}
     assert lines == {"a b": 2, "b  c": 2, "x\r": 1, "": 1, "x": 1}
+
+
+def test_score_threshold_inclusive_or_not(spark):
+    from clickscope.plans.people import qualify
+
+    info = spark.createDataFrame([("ann", 30), ("bob", 40), ("bob", 41)], "name string, age int")
+    scores = spark.createDataFrame([("ann", 80), ("bob", 81)], "name string, score int")
+    assert sorted(r["name"] for r in qualify(info, scores, 80, inclusive=True).collect()) == ["ann", "bob", "bob"]
+    assert sorted(r["name"] for r in qualify(info, scores, 80, inclusive=False).collect()) == ["bob", "bob"]
+
+
+def test_rounded_ratio_matches_decimal_half_up(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(9)
+    pairs = [(rng.randint(0, 5000), rng.randint(1, 5000)) for _ in range(3000)] + [(k, 200) for k in range(0, 400)]
+    df = spark.createDataFrame(pairs, "n bigint, d bigint")
+    got = {(r["n"], r["d"]): r["q"] for r in df.select("n", "d", rounded_ratio("n", "d").alias("q")).collect()}
+    for n, d in pairs:
+        want = float((Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert got[(n, d)] == want, (n, d)
