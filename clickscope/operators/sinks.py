@@ -13,6 +13,8 @@ Batch jobs replace their task's partition the same way.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -179,9 +181,27 @@ class VersionedTable:
         write_batch(state, self.snapshots_path, batch_id, self.partition_by)
 
 
-def replace_task_rows(df: DataFrame, path: str) -> None:
-    """Write a task's result rows, replacing that task's earlier rows only."""
-    write_partitions(df, path, ["task_id"])
+def replace_task_rows(df: DataFrame, path: str, task_id: int) -> None:
+    """Replace one task's rows of the task-partitioned table at ``path`` with ``df``.
+
+    The table is registered in the catalog over ``path`` (partitioned by
+    ``task_id``) and written with ``INSERT OVERWRITE ... PARTITION (task_id = n)``,
+    so the task's earlier rows are replaced even when the new result is
+    empty, and other tasks' partitions are untouched.
+    """
+    spark = df.sparkSession
+    name = "task_rows_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    cols = [f for f in df.schema.fields if f.name != "task_id"]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, task_id BIGINT) USING parquet "
+              f"PARTITIONED BY (task_id) LOCATION '{path}'")
+    view = f"{name}_{uuid.uuid4().hex[:8]}"
+    df.createOrReplaceTempView(view)
+    try:
+        select = ", ".join(f"`{f.name}`" for f in cols)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (task_id = {int(task_id)}) SELECT {select} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def sink_jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None,

@@ -110,6 +110,6 @@ def page_conversion_task(spark: SparkSession, root: str, task_id: int = DEFAULT_
     rates = conversion_rates(transition_counts(actions, hop_table(spark, flow)),
                              start_views(actions, flow[0]))
     tagged = rates.select(F.lit(task_id).cast("bigint").alias("task_id"), "*")
-    replace_task_rows(tagged, out)
+    replace_task_rows(tagged, out, task_id)
     back = spark.read.schema(tagged.schema).parquet(out).where(F.col("task_id") == task_id)
     return back.select(*tagged.columns)

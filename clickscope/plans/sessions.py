@@ -289,7 +289,7 @@ def session_random_extract(spark: SparkSession, root: str, task_id: int = DEFAUL
 def _written(spark: SparkSession, df: DataFrame, out_dir: str | None, table: str, task_id: int) -> DataFrame:
     """Replace the task's rows of ``table`` with ``df`` and return them as read back."""
     path = f"{(out_dir or output_root(spark)).rstrip('/')}/{table}"
-    replace_task_rows(df, path)
+    replace_task_rows(df, path, task_id)
     if not path_exists(spark, path):
         return spark.createDataFrame([], df.schema)
     back = spark.read.schema(df.schema).parquet(path).where(F.col("task_id") == task_id)
@@ -361,20 +361,20 @@ def session_analysis_task(spark: SparkSession, root: str, task_id: int = DEFAULT
     try:
         tag = F.lit(task_id).cast("bigint").alias("task_id")
         stat = length_stats(kept).select(tag, "*")
-        replace_task_rows(stat, f"{out}/session_aggr_stat")
+        replace_task_rows(stat, f"{out}/session_aggr_stat", task_id)
 
         sample = stratified_sample(kept, sample_quotas(kept, n), seed)
-        replace_task_rows(sample_rows_out(sample, task_id), f"{out}/session_random_extract")
+        replace_task_rows(sample_rows_out(sample, task_id), f"{out}/session_random_extract", task_id)
         replace_task_rows(detail_rows(acts, sample, task_id, broadcast=n <= 100_000),
-                          f"{out}/session_detail")
+                          f"{out}/session_detail", task_id)
 
         top = top_categories(acts, 10)
         replace_task_rows(top.select(tag, "rank", "category_id", "click_count", "order_count", "pay_count"),
-                          f"{out}/top10_category")
+                          f"{out}/top10_category", task_id)
         sessions = top_sessions_per_category(acts, top, 10)
         replace_task_rows(sessions.select(tag, "category_id", "session_id", "click_count"),
-                          f"{out}/top10_session")
-        replace_task_rows(detail_rows(acts, sessions, task_id), f"{out}/top10_session_detail")
+                          f"{out}/top10_session", task_id)
+        replace_task_rows(detail_rows(acts, sessions, task_id), f"{out}/top10_session_detail", task_id)
     finally:
         acts_m.release()
         kept_m.release()

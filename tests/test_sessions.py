@@ -190,3 +190,16 @@ def test_task_outputs_with_no_kept_sessions(spark, tables):
     assert sessions.top10_category(spark, root, 1, out_dir=out).count() == 0
     assert sessions.top_session_details(spark, root, 1, out_dir=out).count() == 0
     assert sessions.session_length_stats(spark, root, 1).first()["session_count"] == 0
+
+
+def test_rerun_with_an_empty_result_clears_the_task_rows(spark, tables, scratch):
+    users = _users((1, "a", "a", 20, "P", "C", "male"))
+    out = f"{scratch}/rerun-out"
+    first = tables(user_visit_action=([action("s", "2024-03-01 1:00:00", click_cat=1)], ACTION_DDL),
+                   user_info=users, analysis_task=([task(1, "{}"), task(2, "{}")], TASK_DDL))
+    assert sessions.top10_category(spark, first, 1, out_dir=out).count() == 1
+    assert sessions.top10_category(spark, first, 2, out_dir=out).count() == 1
+    later = tables(user_visit_action=([action("s", "2024-03-01 1:00:00", user=9)], ACTION_DDL),
+                   user_info=users, analysis_task=([task(1, "{}")], TASK_DDL))
+    assert sessions.top10_category(spark, later, 1, out_dir=out).count() == 0
+    assert spark.read.parquet(f"{out}/top10_category").where("task_id = 2").count() == 1
