@@ -43,10 +43,12 @@ def join_salted(fact: DataFrame, dim: DataFrame, key: str, salts: int = 10,
     return f.join(d, [key, "__salt"], "inner").drop("__salt")
 
 
-def hot_keys(fact: DataFrame, key: str, n_hot: int = 1, fraction: float = 0.1, seed: int = 7) -> list:
+def hot_keys(fact: DataFrame, key: str, n_hot: int = 1, fraction: float = 0.01, seed: int = 7) -> list:
     """The ``n_hot`` most frequent non-null keys in a sample of the facts.
 
-    Only ``n_hot`` values reach the driver.
+    A key holding a large share of the rows shows up in a 1% sample of the
+    key column; only ``n_hot`` values reach the driver.  Which keys are
+    chosen never changes a join's result, only how its work is spread.
     """
     rows = (fact.select(key).where(F.col(key).isNotNull())
             .sample(False, fraction, seed)
@@ -56,7 +58,7 @@ def hot_keys(fact: DataFrame, key: str, n_hot: int = 1, fraction: float = 0.1, s
 
 
 def join_hot_keys(fact: DataFrame, dim: DataFrame, key: str, n_hot: int = 1, salts: int = 100,
-                  fraction: float = 0.1, seed: int = 7, keys: list | None = None) -> DataFrame:
+                  fraction: float = 0.01, seed: int = 7, keys: list | None = None) -> DataFrame:
     """Inner join that salts only the hottest keys and joins the rest plainly.
 
     Hot keys are found in a sample (or given); their facts go through
