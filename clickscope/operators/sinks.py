@@ -13,12 +13,14 @@ Batch jobs replace their task's partition the same way.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -70,17 +72,22 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     by name, so a table written by the same micro-batch is never read
     half-made and old versions cost no reading.
     """
-    full = f"{schema}, batch_id bigint"
+    full = _struct(f"{schema}, batch_id bigint")
     ids = [i for i in batch_ids(spark, path)
            if (before is None or i < before) and (after is None or i > after) and (only is None or i == only)]
     if not ids:
         return spark.createDataFrame([], full)
     t = spark.read.schema(full).option("basePath", path).parquet(*[f"{path}/batch_id={i}" for i in ids])
     # partition columns come back last; restore the declared column order
-    t = t.select(*spark.createDataFrame([], full).columns)
+    t = t.select(*full.fieldNames())
     return t if where is None else t.where(where)
 
 
+@functools.lru_cache(maxsize=None)
+def _struct(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
 def accumulated(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Totals of an accumulating table: the sum of ``value`` over all batches."""
     return batches.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
