@@ -11,7 +11,7 @@ from ..config import output_root, use_utc
 from ..functions.lists import id_items, id_items_flagged
 from ..functions.times import parse_action_time, parse_date
 from ..operators.relational import (
-    count_distinct_by_key, distinct_rows, sample_rows, scan_date_range, top_values_per_group,
+    distinct_rows, sample_rows, scan_date_range, top_values_per_group,
 )
 from ..operators.skew import aggregate_salted, join_hot_keys
 from ..sources.tables import ACTION_COLUMNS, read_table

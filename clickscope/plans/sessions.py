@@ -8,8 +8,6 @@ a DataFrame transformation; only the one task row is read on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
