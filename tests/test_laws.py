@@ -96,3 +96,20 @@ def test_inferred_product_records_round_trip(spark, scratch):
     keys = F.json_object_keys("raw")
     lost = j.where(F.col("extend_info").isNull() & keys.isNotNull() & ~F.col("repeated_keys"))
     assert lost.count() == 0
+
+
+def test_partitioned_store_reads_only_the_wanted_dates(spark, scratch):
+    out = f"{scratch}/store"
+    df = actions.actions_partitioned_store(spark, _root(), "2024-03-10", "2024-03-12", out_dir=out)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "2024-03-10" in plan
+    folders = sorted(p for p in os.listdir(f"{out}/user_visit_action_by_date") if p.startswith("date="))
+    assert len(folders) >= 31
+    assert {r["date"] for r in df.select("date").distinct().collect()} == {"2024-03-10", "2024-03-11", "2024-03-12"}
+
+
+def test_typed_actions_are_stored_by_date(spark, scratch):
+    out = f"{scratch}/typed"
+    actions.clean_user_visit_action(spark, _root(), out_dir=out).count()
+    folders = [p for p in os.listdir(f"{out}/user_visit_action_typed") if p.startswith("date=")]
+    assert len(folders) >= 31
