@@ -59,19 +59,22 @@ def hot_keys(fact: DataFrame, key: str, n_hot: int = 1, fraction: float = 0.01,
 
 def join_hot_keys(fact: DataFrame, dim: DataFrame, key: str, n_hot: int = 1, salts: int = 100,
                   fraction: float = 0.01, seed: int = 7, keys: list | None = None) -> DataFrame:
-    """Inner join that salts only the hottest keys and joins the rest plainly.
+    """Inner join that spreads only the hottest keys over ``salts`` tasks.
 
-    Hot keys are found in a sample (or given); their facts go through
-    :func:`join_salted` against the dimension rows of those keys only, the
-    others through an ordinary join.  The union equals the plain join.
+    Hot keys are found in a sample (or given).  In one pass, facts of a hot
+    key get a salt from a hash of the row and the dimension rows of hot keys
+    are replicated once per salt; every other row keeps salt 0.  One
+    shuffled join on (key, salt) then gives exactly the plain join's rows,
+    with each hot key split ``salts`` ways and no second scan of the facts.
     """
     hot = keys if keys is not None else hot_keys(fact, key, n_hot, fraction, seed)
     if not hot:
         return fact.join(dim, key, "inner")
-    is_hot = F.col(key).isin(hot)
-    hot_part = join_salted(fact.where(is_hot), dim.where(is_hot), key, salts)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, "inner")
-    return hot_part.unionByName(cold_part)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    f = fact.withColumn("__salt", F.when(is_hot, row_salt(fact, salts)).otherwise(F.lit(0)))
+    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    d = dim.withColumn("__salt", F.explode(replicas))
+    return f.join(d, [key, "__salt"], "inner").drop("__salt")
 
 
 def aggregate_salted(df: DataFrame, keys: Sequence[str], salt: Column, partial: Mapping[str, Column],
