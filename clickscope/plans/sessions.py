@@ -145,7 +145,8 @@ def sample_quotas(kept: DataFrame, n: int) -> DataFrame:
     return with_days.select("date", "hour", "hour_count", "day_count", quota.alias("quota"))
 
 
-def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int, salts: int = 16) -> DataFrame:
+def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int, salts: int = 16,
+                      most: int | None = None) -> DataFrame:
     """Exactly ``quota`` sessions per start hour, uniformly, without replacement.
 
     Sessions are ordered within their hour by ``md5(seed:session_id)``, a
@@ -154,6 +155,9 @@ def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int, salts: int
     bucket (a hash of the session id), so a crowded hour is ranked in
     ``salts`` tasks and the final per-hour ranking sees at most
     ``salts * quota`` rows.  Quotas are one row per hour, a bounded broadcast.
+    ``most``, an upper bound on every quota (the sample size), lets Spark cut
+    each salt bucket and hour to that many rows in the map tasks, before
+    each shuffle.
     """
     keyed = kept.where(F.col("start_time").isNotNull()).withColumns({
         "date": F.to_date("start_time"), "hour": F.hour("start_time"),
@@ -164,9 +168,12 @@ def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int, salts: int
     w_salt = Window.partitionBy("date", "hour", "__salt").orderBy(*order)
     w_hour = Window.partitionBy("date", "hour").orderBy(*order)
     quota = F.broadcast(quotas.select("date", "hour", "quota").where(F.col("quota") > 0))
+    cut = F.col("__rn") <= F.col("quota")
+    if most is not None:
+        cut = cut & (F.col("__rn") <= F.lit(int(most)))
     return (keyed.join(quota, ["date", "hour"])
-            .withColumn("__rn", F.row_number().over(w_salt)).where(F.col("__rn") <= F.col("quota"))
-            .withColumn("__rn", F.row_number().over(w_hour)).where(F.col("__rn") <= F.col("quota"))
+            .withColumn("__rn", F.row_number().over(w_salt)).where(cut)
+            .withColumn("__rn", F.row_number().over(w_hour)).where(cut)
             .drop("__rn", "__r", "__salt", "quota"))
 
 
@@ -281,7 +288,7 @@ def session_random_extract(spark: SparkSession, root: str, task_id: int = DEFAUL
                            n: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Time-stratified random sample of a task's kept sessions."""
     kept = session_cohort_filter(spark, root, task_id)
-    return sample_rows_out(stratified_sample(kept, sample_quotas(kept, n), seed), task_id)
+    return sample_rows_out(stratified_sample(kept, sample_quotas(kept, n), seed, most=n), task_id)
 
 
 def _written(spark: SparkSession, df: DataFrame, out_dir: str | None, table: str, task_id: int) -> DataFrame:
@@ -301,7 +308,7 @@ def session_sample_details(spark: SparkSession, root: str, task_id: int = DEFAUL
     p = load_task(spark, root, task_id)
     actions = _actions(spark, root)
     kept = cohort_sessions(actions, read_table(spark, root, "user_info"), p)
-    sample = stratified_sample(kept, sample_quotas(kept, n), seed)
+    sample = stratified_sample(kept, sample_quotas(kept, n), seed, most=n)
     rows = detail_rows(range_actions(actions, p.start_date, p.end_date), sample, task_id,
                        broadcast=n <= 100_000)
     return _written(spark, rows, out_dir, "session_detail", task_id)
@@ -361,7 +368,7 @@ def session_analysis_task(spark: SparkSession, root: str, task_id: int = DEFAULT
         stat = length_stats(kept).select(tag, "*")
         replace_task_rows(stat, f"{out}/session_aggr_stat", task_id)
 
-        sample = stratified_sample(kept, sample_quotas(kept, n), seed)
+        sample = stratified_sample(kept, sample_quotas(kept, n), seed, most=n)
         replace_task_rows(sample_rows_out(sample, task_id), f"{out}/session_random_extract", task_id)
         replace_task_rows(detail_rows(acts, sample, task_id, broadcast=n <= 100_000),
                           f"{out}/session_detail", task_id)
