@@ -157,6 +157,20 @@ def group_concat_distinct(df: DataFrame, keys: str | Sequence[str], col: str, ou
     )
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over all cores when its scan has fewer splits than cores.
+
+    A table kept in a few large row groups reads in a few tasks, and a costly
+    per-row step such as tokenizing would then run in those few.  A large
+    table has far more splits than cores; it is returned unchanged and
+    nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def word_count(lines: DataFrame, col: str = "line", sep: str = " ") -> DataFrame:
     """Occurrences of each non-empty token, most frequent first, ties by word."""
     return (
