@@ -19,23 +19,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints: ``spark.checkpoint.dir`` as the cluster names it.
 
     Streaming checkpoints and lineage cuts live under it, so they survive the
-    loss of any executor.  When the session names none, a folder inside the
-    warehouse (also shared storage on a cluster) is used instead.
+    loss of any executor.  The path keeps its scheme (``hdfs:``, ``s3a:``, ``file:``).
+    A session on one machine may leave it unset and then uses its warehouse; on
+    a cluster there is no safe default, so the job stops with a clear message.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] == "local":
         return f"{output_root(spark)}/_checkpoints"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root.rstrip("/")
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder that holds the jobs' result tables: the session's warehouse."""
-    root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root.rstrip("/")
+    """Folder that holds the jobs' result tables: the session's warehouse, with its scheme."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 class Materialized:
