@@ -58,11 +58,17 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each span of ``codes``; equal contents give equal hashes wherever they stand."""
-    up, down = _power_table(len(codes) + 1)
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hashes`` takes the hash of any span of ``codes``."""
+    up, _ = _power_table(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * up[:len(codes)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span; equal contents give equal hashes wherever they stand."""
+    _, down = _power_table(len(sums))
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
@@ -93,6 +99,7 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    sums: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -114,7 +121,8 @@ def words(buf: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE) -> W
     tails = offsets[1:][offsets[1:] > 0] - 1
     after[tails] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    return Words(starts, ends, np.searchsorted(starts, offsets), span_hashes(BYTE_CODES[LOWER[buf]], starts, ends))
+    sums = running_sums(BYTE_CODES[LOWER[buf]])
+    return Words(starts, ends, np.searchsorted(starts, offsets), span_hashes(sums, starts, ends), sums)
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .bytetext import BYTE_CODES, LOWER, PLACES, mix, span_hashes, text_chunks
+from .bytetext import BYTE_CODES, LOWER, PLACES, mix, running_sums, span_hashes, text_chunks
 from .staging import stage
 
 #: Hash buckets of the n-gram models.
@@ -49,7 +49,7 @@ def gram_buckets(buf: np.ndarray, offsets: np.ndarray, buckets: int = BUCKETS) -
     starts, ends = edges[:-1], edges[1:]
     real = kind[starts] > 0
     starts, ends = starts[real], ends[real]
-    h = span_hashes(BYTE_CODES[LOWER[buf]], starts, ends)
+    h = span_hashes(running_sums(BYTE_CODES[LOWER[buf]]), starts, ends)
     text = np.searchsorted(offsets, starts, "right") - 1
     joined = text[1:] == text[:-1]
     pair = h[:-1] * PLACES[0] + h[1:] * PLACES[1]
