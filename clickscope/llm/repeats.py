@@ -73,7 +73,7 @@ def chosen_grams(grams: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
 
 
 def _seeds(length: int, with_places: bool):
-    """Rows of chosen grams: gram, surroundings and document, or gram, document and windows."""
+    """Rows of chosen grams: gram, document and surroundings, and on request the windows that chose it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,12 +83,11 @@ def _seeds(length: int, with_places: bool):
                 grams = buckets(sums, GRAM)
                 place, low, high = chosen_grams(grams, offsets, length)
                 text = np.searchsorted(offsets, low, "right") - 1
+                around = mix(span_hashes(sums, low, high + length) + (place - low).astype(np.uint64)) >> np.uint64(24)
+                columns, names = [grams[place].view(np.int64), ids[a + text], around.view(np.int64)], ["gram", "doc_id", "around"]
                 if with_places:
-                    columns = [grams[place].view(np.int64), ids[a + text], (low - offsets[text]).astype(np.int32), (high - low + 1).astype(np.int32)]
-                    names = ["gram", "doc_id", "start", "n"]
-                else:
-                    around = mix(span_hashes(sums, low, high + length) + (place - low).astype(np.uint64)) >> np.uint64(24)
-                    columns, names = [grams[place].view(np.int64), ids[a + text], around.view(np.int64)], ["gram", "doc_id", "around"]
+                    columns += [(low - offsets[text]).astype(np.int32), (high - low + 1).astype(np.int32)]
+                    names += ["start", "n"]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     return run
@@ -157,9 +156,14 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50, doc_id: str = "doc_
     shared = stage(texts.mapInArrow(_seeds(length, False), kind).groupBy("gram").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("around").alias("a"), F.max("around").alias("b"))
         .where("first <> last").select("gram", "first", (F.col("a") != F.col("b")).alias("open")), "shared-grams")
-    placed = texts.mapInArrow(_seeds(length, True), "gram long, doc_id long, start int, n int").join(shared, "gram")
+    placed = stage(texts.mapInArrow(_seeds(length, True), f"{kind}, start int, n int").join(shared, "gram")
+                   .where("open or doc_id > first"), "shared-places")
+    # Where surroundings differ, each kind of surroundings is refined in the first document that has it.
+    kinds = placed.where("open").groupBy("gram", "around").agg(F.min("doc_id").alias("holder"))
+    sorted_ = (placed.where("open").join(kinds, ["gram", "around"]).select("doc_id", "start", "n", (F.col("doc_id") == F.col("holder")).alias("open"))
+               .union(placed.where("not open").select("doc_id", "start", "n", "open")))
     span = F.struct("start", "n")
-    found = stage(placed.where("open or doc_id > first").groupBy("doc_id").agg(
+    found = stage(sorted_.groupBy("doc_id").agg(
         F.collect_list(F.when(~F.col("open"), span)).alias("covered"), F.collect_list(F.when(F.col("open"), span)).alias("open")), "repeat-spans")
 
     opened = texts.join(found.where(F.size("open") > 0).select("doc_id", "open"), "doc_id").select("doc_id", "text", "open")
