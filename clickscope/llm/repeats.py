@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .bytetext import BYTE_CODES, PLACES, mix, running_sums, span_hashes, text_chunks
-from .staging import stage
+from .staging import release, stage
 
 #: Bytes that name an initial bucket.
 GRAM = 20
@@ -165,11 +165,13 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50, doc_id: str = "doc_
     span = F.struct("start", "n")
     found = stage(sorted_.groupBy("doc_id").agg(
         F.collect_list(F.when(~F.col("open"), span)).alias("covered"), F.collect_list(F.when(F.col("open"), span)).alias("open")), "repeat-spans")
+    release(placed, shared)
 
     opened = texts.join(found.where(F.size("open") > 0).select("doc_id", "open"), "doc_id").select("doc_id", "text", "open")
     names = stage(opened.mapInArrow(_windows(length), "name long, doc_id long, start int"), "window-names")
     first = names.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last").select("name", "first")
     later = stage(names.join(first, "name").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeat-windows")
+    release(names)
     marked = texts.join(found.select("doc_id", "covered"), "doc_id", "left").join(later, "doc_id", "left")
     return (marked.select("doc_id", "text", "covered", "starts")
             .mapInArrow(_cut(length), "doc_id long, n_bytes long, kept binary, spans array<struct<start:bigint,end:bigint>>")
