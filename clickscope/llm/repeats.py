@@ -28,6 +28,8 @@ from .staging import release, stage
 
 #: Bytes that name an initial bucket.
 GRAM = 20
+#: Slices in which refined windows are compared one after the other, to hold less on disk at once.
+PARTS = 4
 
 _PLACE_BITS = np.uint64(32)
 
@@ -169,8 +171,13 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50, doc_id: str = "doc_
 
     opened = texts.join(found.where(F.size("open") > 0).select("doc_id", "open"), "doc_id").select("doc_id", "text", "open")
     names = stage(opened.mapInArrow(_windows(length), "name long, doc_id long, start int"), "window-names")
-    first = names.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last").select("name", "first")
-    later = stage(names.join(first, "name").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeat-windows")
+    later = None
+    for part in range(PARTS):  # equal names are in one part, so the parts need not meet
+        own = names.where(F.pmod("name", F.lit(PARTS)) == part)
+        first = own.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last").select("name", "first")
+        hit = stage(own.join(first, "name").where("doc_id > first").select("doc_id", "start"), "repeat-windows")
+        later = hit if later is None else later.union(hit)
+    later = stage(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "repeat-windows")
     release(names)
     marked = texts.join(found.select("doc_id", "covered"), "doc_id", "left").join(later, "doc_id", "left")
     return (marked.select("doc_id", "text", "covered", "starts")
