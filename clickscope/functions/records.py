@@ -17,6 +17,23 @@ def json_field(c: Column | str, field: str) -> Column:
     return F.get_json_object(_col(c), f"$.{field}")
 
 
+def is_json_object(c: Column | str) -> Column:
+    """True for text that is one JSON object and nothing else; single-quoted JSON and trailing text are not."""
+    wrapped = F.from_json(F.concat(F.lit("["), _col(c), F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    alone = (F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == "end")
+    return F.coalesce(alone & F.ltrim(_col(c)).startswith("{") & F.json_object_keys(_col(c)).isNotNull(), F.lit(False))
+
+
+def first_json_field(c: Column | str, field: str) -> Column:
+    """First value of a top-level field as text; null when missing, null, or not in a JSON object.
+
+    Unlike :func:`json_field` it does not look past a null value for a later
+    occurrence of the field.
+    """
+    entries = F.map_entries(F.from_json(F.when(is_json_object(c), _col(c)), "map<string,string>"))
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == field), F.lit(1))["value"]
+
+
 def label_by_rules(
     c: Column | str, rules: Sequence[tuple[Sequence[str], str]], default: str
 ) -> Column:
@@ -42,13 +59,12 @@ def compose_label(left: Column | str, right: Column | str, sep: str = ":") -> Co
 def unpack_kv_field(c: Column | str, field: str, sep: str = "|") -> Column:
     """Value of ``field`` in a ``k=v<sep>k=v`` record; first match wins.
 
-    Pairs that do not split into exactly two parts are skipped, so an empty
-    value (``k=``) still counts as a pair with value ``""``, while ``k`` alone
-    or ``k=a=b`` is ignored.
+    Only pairs of a key and a non-empty value count: ``k=``, ``k`` alone and
+    ``k=a=b`` are skipped.
     """
     pairs = F.transform(F.split(_col(c), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep),
                         lambda p: F.split(p, "="))
-    good = F.filter(pairs, lambda kv: (F.size(kv) == 2) & (kv[0] == F.lit(field)))
+    good = F.filter(pairs, lambda kv: (F.size(kv) == 2) & (kv[0] == F.lit(field)) & (kv[1] != ""))
     return F.try_element_at(F.try_element_at(good, F.lit(1)), F.lit(2))
 
 
@@ -56,7 +72,7 @@ def update_kv_field(c: Column | str, field: str, value: str, sep: str = "|") ->
     """Replace the value of the first ``field`` pair; keep order; never add a field."""
     splitter = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
     parts = F.split(_col(c), splitter)
-    keys = F.transform(parts, lambda p: F.when(F.size(F.split(p, "=")) == 2, F.get(F.split(p, "="), 0)))
+    keys = F.transform(parts, lambda p: F.substring_index(p, "=", 1))
     first = F.array_position(keys, F.lit(field))
     updated = F.transform(
         parts,

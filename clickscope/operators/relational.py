@@ -81,9 +81,14 @@ def tag_partitions(df: DataFrame, out: str = "partition_id") -> DataFrame:
     return df.withColumn(out, F.spark_partition_id())
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Bernoulli sample without replacement; the same seed and layout give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_rows(files: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Bernoulli sample, without replacement, of a DataFrame read from files.
+
+    A row is kept by a hash of the seed, its file's name and its place in the
+    file, so the same seed gives the same rows however the files are split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return files.where(F.pmod(place, F.lit(1 << 53)) < int(fraction * (1 << 53)))
 
 
 # --- joins ---------------------------------------------------------------------
@@ -157,20 +162,6 @@ def group_concat_distinct(df: DataFrame, keys: str | Sequence[str], col: str, ou
     )
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread ``df`` round-robin over all cores when its scan has fewer splits than cores.
-
-    A table kept in a few large row groups reads in a few tasks, and a costly
-    per-row step such as tokenizing would then run in those few.  A large
-    table has far more splits than cores; it is returned unchanged and
-    nothing is shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def word_count(lines: DataFrame, col: str = "line", sep: str = " ") -> DataFrame:
     """Occurrences of each non-empty token, most frequent first, ties by word."""
     return (

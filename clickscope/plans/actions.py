@@ -88,7 +88,7 @@ def distinct_actions(spark: SparkSession, root: str) -> DataFrame:
 
 def action_bernoulli_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Each action row kept independently with probability ``fraction``."""
-    return sample_rows(_actions(spark, root).select(*ACTION_COLUMNS), fraction, seed)
+    return sample_rows(_actions(spark, root), fraction, seed).select(*ACTION_COLUMNS)
 
 
 def actions_partitioned_store(spark: SparkSession, root: str, start_date: str = "2024-03-10",

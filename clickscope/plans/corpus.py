@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.relational import spread_rows
 from ..sources.tables import read_table
 
 
@@ -15,7 +14,7 @@ def text_lines(text: Column) -> Column:
     A trailing newline adds no empty line and empty text has no line; a
     carriage return stays part of its line.
     """
-    body = F.regexp_replace(text, "\n$", "")
+    body = F.regexp_replace(text, "\n\\z", "")
     return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<string>")) \
         .otherwise(F.split(body, "\n", -1))
 
@@ -39,14 +38,10 @@ def count_lines(docs: DataFrame) -> DataFrame:
 
 
 def word_count_file(spark: SparkSession, root: str) -> DataFrame:
-    """Word counts over every document, most frequent first.
-
-    Tokenizing is the costly step, so the text is spread over all cores
-    first when the table reads in fewer splits.
-    """
-    return count_words(spread_rows(read_table(spark, root, "documents").select("text")))
+    """Word counts over every document, most frequent first."""
+    return count_words(read_table(spark, root, "documents").select("text"))
 
 
 def document_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    """How often each distinct line occurs across all documents (text spread as for word counts)."""
-    return count_lines(spread_rows(read_table(spark, root, "documents").select("text")))
+    """How often each distinct line occurs across all documents."""
+    return count_lines(read_table(spark, root, "documents").select("text"))

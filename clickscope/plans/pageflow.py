@@ -105,7 +105,9 @@ def page_conversion_task(spark: SparkSession, root: str, task_id: int = DEFAULT_
     schema = ("task_id bigint, step int, from_page bigint, to_page bigint, "
               "transition_count bigint, conversion_rate double")
     if len(flow) < 2:
-        return spark.createDataFrame([], schema)
+        none = spark.createDataFrame([], schema)
+        replace_task_rows(none, out, task_id)  # an earlier run's rows go
+        return none
     actions = _actions(spark, root, p.start_date, p.end_date)
     rates = conversion_rates(transition_counts(actions, hop_table(spark, flow)),
                              start_views(actions, flow[0]))

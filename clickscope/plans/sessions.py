@@ -223,10 +223,9 @@ def top_sessions_per_category(actions: DataFrame, categories: DataFrame, k: int
                            [F.desc("click_count"), F.asc("session_id")], k, rank_col=None)
 
 
-def detail_rows(actions: DataFrame, sessions: DataFrame, task_id: int, broadcast: bool = True) -> DataFrame:
+def detail_rows(actions: DataFrame, sessions: DataFrame, task_id: int) -> DataFrame:
     """Raw actions of the listed sessions tagged with the task, each input row once."""
     ids = sessions.select("session_id").distinct()
-    ids = F.broadcast(ids) if broadcast else ids
     return (actions.join(ids, "session_id", "left_semi")
             .select(F.lit(task_id).cast("bigint").alias("task_id"), *DETAIL_COLUMNS))
 
@@ -309,8 +308,7 @@ def session_sample_details(spark: SparkSession, root: str, task_id: int = DEFAUL
     actions = _actions(spark, root)
     kept = cohort_sessions(actions, read_table(spark, root, "user_info"), p)
     sample = stratified_sample(kept, sample_quotas(kept, n), seed, most=n)
-    rows = detail_rows(range_actions(actions, p.start_date, p.end_date), sample, task_id,
-                       broadcast=n <= 100_000)
+    rows = detail_rows(range_actions(actions, p.start_date, p.end_date), sample, task_id)
     return _written(spark, rows, out_dir, "session_detail", task_id)
 
 
@@ -370,8 +368,7 @@ def session_analysis_task(spark: SparkSession, root: str, task_id: int = DEFAULT
 
         sample = stratified_sample(kept, sample_quotas(kept, n), seed, most=n)
         replace_task_rows(sample_rows_out(sample, task_id), f"{out}/session_random_extract", task_id)
-        replace_task_rows(detail_rows(acts, sample, task_id, broadcast=n <= 100_000),
-                          f"{out}/session_detail", task_id)
+        replace_task_rows(detail_rows(acts, sample, task_id), f"{out}/session_detail", task_id)
 
         top = top_categories(acts, 10)
         replace_task_rows(top.select(tag, "rank", "category_id", "click_count", "order_count", "pay_count"),

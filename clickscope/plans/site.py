@@ -117,8 +117,9 @@ def site_daily_report(spark: SparkSession, root: str, out_dir: str | None = None
     out = (out_dir or output_root(spark)).rstrip("/")
     log = _log(spark, root)
     views = log.where(is_view())
-    pages = page_views(views, ["date", "pageid"]).join(
-        page_visitors(views, ["date", "pageid"]), ["date", "pageid"], "inner")
+    # one row per visitor first; views without a page are a page of their own
+    pages = (views.groupBy("date", "pageid", "userid").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("date", "pageid").agg(F.sum("n").alias("views"), F.count(F.lit(1)).alias("visitors")))
     pages.write.mode("overwrite").partitionBy("date").parquet(f"{out}/site_daily_page_report")
     page_views(views, ["date", "section"]).write.mode("overwrite").partitionBy("date") \
         .parquet(f"{out}/site_daily_section_report")

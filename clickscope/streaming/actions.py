@@ -39,7 +39,7 @@ def _windowed_counts(events: DataFrame, keys: list[str], late_delay: str | None)
 def _run(spark: SparkSession, root: str, job: str, counts_of, schema: str, keys: list[str],
          late_delay: str | None, run_dir: str | None, compact_every: int = 20) -> DataFrame:
     source = f"{root.rstrip('/')}/user_visit_action.parquet"
-    folder = run_folder(spark, job, source, run_dir)
+    folder = run_folder(spark, job, run_dir)
     table = VersionedTable(f"{folder}/tables/counts", schema, "upsert", ["window_start", *keys])
     stream = stream_table(spark, source, ACTION_SCHEMA)
     timed = stream.withColumn("t", parse_action_time("action_time")).where(F.col("t").isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,21 +32,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-#: Version of the stream jobs' table layout; a new layout never resumes an old run folder.
-TABLE_LAYOUT = 3
-
-
-def run_folder(spark: SparkSession, job: str, source: str, run_dir: str | None = None) -> str:
+def run_folder(spark: SparkSession, job: str, run_dir: str | None = None) -> str:
     """Folder holding a streaming job's checkpoint and tables.
 
-    Defaults to a folder under the shared checkpoint root named after the job
-    and its source, so a restart over the same source resumes where it
-    stopped while another source never shares its state.
+    A given ``run_dir`` is used again, so the job resumes where it stopped.
+    Without one each run gets a fresh folder under the shared checkpoint root
+    and depends on no earlier run.
     """
-    if run_dir:
-        return run_dir.rstrip("/")
-    digest = hashlib.sha1(f"{source}|{TABLE_LAYOUT}".encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/{job}-{digest}"
+    return run_dir.rstrip("/") if run_dir else f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
 def run_available(query_writer, checkpoint: str, timeout_s: float | None = None):

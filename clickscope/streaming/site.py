@@ -58,7 +58,7 @@ def run_site_stream(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW
                     run_dir: str | None = None, compact_every: int = 20) -> str:
     """Consume the site log as a stream and return the run folder holding its tables."""
     source = f"{root.rstrip('/')}/news_access.parquet"
-    folder = run_folder(spark, f"news_realtime-{length.replace(' ', '')}", source, run_dir)
+    folder = run_folder(spark, f"news_realtime-{length.replace(' ', '')}", run_dir)
     tables = site_table_set(folder)
     visits, regs, events = tables
 

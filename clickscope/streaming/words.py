@@ -27,7 +27,7 @@ def word_table(folder: str) -> VersionedTable:
 def run_word_stream(spark: SparkSession, source: str, run_dir: str | None = None,
                     max_files_per_trigger: int | None = None, compact_every: int = 20) -> str:
     """Count the words of each micro-batch of a document stream; no state is kept between batches."""
-    folder = run_folder(spark, "word_stream", source, run_dir)
+    folder = run_folder(spark, "word_stream", run_dir)
     counts = word_table(folder)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -35,7 +35,7 @@ def test_kv_records(spark):
     r = df.select(records.unpack_kv_field("r", "a"), records.unpack_kv_field("r", "b"),
                   records.unpack_kv_field("r", "c"), records.update_kv_field("r", "a", "5"),
                   records.update_kv_field("r", "z", "5")).first()
-    assert tuple(r) == ("1", "", None, "a=5|b=|c=3=4|a=9|d", "a=1|b=|c=3=4|a=9|d")
+    assert tuple(r) == ("1", None, None, "a=5|b=|c=3=4|a=9|d", "a=1|b=|c=3=4|a=9|d")
 
 
 def test_compose_label_prints_null(spark):
@@ -117,14 +117,3 @@ def test_session_summary_does_not_depend_on_partitioning(spark):
     one = sorted_rows(summarize_sessions(df.coalesce(1)).collect())
     for n in (3, 17):
         assert sorted_rows(summarize_sessions(df.repartition(n)).collect()) == one
-
-
-def test_spread_rows_keeps_rows_and_shuffles_only_few_splits(spark):
-    cores = spark.sparkContext.defaultParallelism
-    rows = [(i % 7, f"w{i % 3}") for i in range(200)] + [(None, None)] * 3
-    few = spark.createDataFrame(rows, "k int, t string").coalesce(1)
-    spread = rel.spread_rows(few)
-    assert spread.rdd.getNumPartitions() == max(cores, 1)
-    assert sorted_rows(spread.collect()) == sorted_rows(few.collect())
-    many = few.repartition(cores)
-    assert rel.spread_rows(many) is many
