@@ -170,10 +170,12 @@ def _remaining(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataF
     every = members.groupBy("point").agg(F.sort_array(F.collect_list("region")).alias("all"))  # at most a set's own parts
     members = stage(members.join(sizes, "point").join(every, "point"), "open-regions")
     most = (den - num) / num  # private shingles of both sets, as a share of what they have in common, at most
-    light = members.where(F.col("private") * 2 <= F.col("common") * most)
-    other = members.select("region", *[F.col(c).alias(f"o_{c}") for c in ("point", "group", "private", "common", "all", "n")])
+    members = members.withColumn("few", F.col("private") * 2 <= F.col("common") * most)
+    light = members.where("few")
+    other = members.select("region", *[F.col(c).alias(f"o_{c}") for c in ("point", "group", "private", "common", "all", "n", "few")])
     common = F.least("common", "o_common")
     return (light.join(other, (light["region"] == other["region"]) & (F.col("group") != F.col("o_group"))
+                       & (~F.col("o_few") | (F.col("point") < F.col("o_point")))
                        & (F.col("private") + F.col("o_private") <= common * most)
                        & (common * den >= (F.col("n") + F.col("o_n") - common) * num)
                        & (F.array_min(F.array_intersect("all", "o_all")) == light["region"]))  # each pair in one region only
