@@ -10,6 +10,7 @@ candidates are then compared exactly, as bags of five-word shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,11 @@ class Items:
                     prints.append(fingerprints(h, len(h))[0])
                     sizes.append(len(h))
         self.prints, self.sizes = np.array(prints, np.uint64), np.array(sizes, np.int64)
-        self.known = np.unique(np.concatenate([b[0] for b in self.bags])) if self.bags else np.empty(0, np.uint64)
+        pairs = np.concatenate([b[0] for b in self.bags]) if self.bags else np.empty(0, np.uint64)
+        order = np.argsort(pairs, kind="stable")
+        self.known, self.first = np.unique(pairs[order], return_index=True)
+        self.first = np.append(self.first, len(pairs))
+        self.holders = np.repeat(self.sizes, [len(b[0]) for b in self.bags])[order]  # sizes of the items that hold each known shingle
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
         self.index = {}
@@ -97,7 +102,8 @@ class Items:
         """Items contained in a text's shingles: item to (similarity, first shingle of the best window).
 
         A window that shares no shingle with any item has similarity 0 with all
-        of them, so only stretches around known shingles are fingerprinted.
+        of them, so only stretches around known shingles are fingerprinted, in
+        the sizes of the items that hold one.
         """
         hit = np.flatnonzero(self.maybe[h >> np.uint64(44)])
         hit = hit[np.isin(h[hit], self.known)]
@@ -111,7 +117,8 @@ class Items:
             bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1)
             sums = np.zeros((len(part) + 1, 64), np.int32)
             np.cumsum(bits, axis=0, out=sums[1:])
-            for size in np.unique(self.sizes):
+            place = np.searchsorted(self.known, h[stretch])
+            for size in np.unique(np.concatenate([self.holders[self.first[i]:self.first[i + 1]] for i in np.unique(place)])):
                 span = min(int(size), len(part))  # a text shorter than the item is one window
                 for window, item in zip(*self.near(int(size), _majority(sums, span))):
                     score = self.similarity(int(item), part[window:window + span])
@@ -120,6 +127,12 @@ class Items:
         return best
 
 
+@lru_cache(maxsize=2)
+def _items(rows: tuple[tuple[int, str], ...]) -> Items:
+    """Items are prepared once in each Python worker, not in each task."""
+    return Items(list(rows))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """(doc_id, item_id, similarity, word): the benchmark items each document contains, and at which word.
@@ -140,7 +153,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
         sent = spark.sparkContext.broadcast(rows)
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = Items(sent.value)
+            items = _items(tuple(sent.value))
             for batch in batches:
                 out = []
                 for a, _, buf, offsets in text_chunks(batch.column(1)) if items.ids else ():
