@@ -28,11 +28,6 @@ def parse_date(c: Column | str) -> Column:
     return F.to_date(F.try_to_timestamp(_col(c), F.lit(DATE_FORMAT)))
 
 
-def epoch_ms_to_timestamp(c: Column | str) -> Column:
-    """Milliseconds since the epoch to a timestamp."""
-    return F.timestamp_millis(_col(c))
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole seconds from ``earlier`` to ``later``; null when either is null."""
     return F.unix_seconds(_col(later)) - F.unix_seconds(_col(earlier))

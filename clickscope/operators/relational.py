@@ -11,8 +11,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.lists import words
-
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -63,11 +61,6 @@ def all_of(tests: Iterable[Column | None]) -> Column:
     return out
 
 
-def explode_tokens(df: DataFrame, col: str, sep: str = " ", out: str = "token") -> DataFrame:
-    """One row per non-empty token of ``col`` split on ``sep``; duplicates kept."""
-    return df.select("*", F.explode(words(col, sep)).alias(out))
-
-
 def lookup_values(df: DataFrame, col: str, mapping: Mapping, out: str) -> DataFrame:
     """Map values through a small literal dictionary; a miss is null."""
     kv = []
@@ -129,22 +122,6 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
 
 # --- aggregation ------------------------------------------------------------------
 
-def count_by_key(df: DataFrame, keys: str | Sequence[str], out: str = "count") -> DataFrame:
-    return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(out))
-
-
-def sum_by_key(df: DataFrame, keys: str | Sequence[str], value: str, out: str | None = None) -> DataFrame:
-    return df.groupBy(*_cols(keys)).agg(F.sum(value).alias(out or f"sum_{value}"))
-
-
-def global_totals(df: DataFrame, value: str) -> DataFrame:
-    return df.agg(F.sum(value).alias(f"sum_{value}"), F.count(F.lit(1)).alias("count"))
-
-
-def group_values(df: DataFrame, key: str, value: str, out: str = "values") -> DataFrame:
-    return df.groupBy(key).agg(F.collect_list(value).alias(out))
-
-
 def count_distinct_by_key(df: DataFrame, keys: str | Sequence[str], col: str, out: str = "distinct_count") -> DataFrame:
     """Exact distinct count per key where null is one value of its own.
 
@@ -155,22 +132,6 @@ def count_distinct_by_key(df: DataFrame, keys: str | Sequence[str], col: str, ou
     return df.select(*k, col).distinct().groupBy(*k).agg(F.count(F.lit(1)).alias(out))
 
 
-def group_concat_distinct(df: DataFrame, keys: str | Sequence[str], col: str, out: str, sep: str = ",") -> DataFrame:
-    """Distinct texts per key, sorted and joined by ``sep``."""
-    return df.groupBy(*_cols(keys)).agg(
-        F.array_join(F.array_sort(F.collect_set(col)), sep).alias(out)
-    )
-
-
-def word_count(lines: DataFrame, col: str = "line", sep: str = " ") -> DataFrame:
-    """Occurrences of each non-empty token, most frequent first, ties by word."""
-    return (
-        lines.select(F.explode(words(col, sep)).alias("word"))
-        .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.desc("count"), F.asc("word"))
-    )
-
-
 def observed_counters(df: DataFrame, name: str, counters: Mapping[str, Column]):
     """Attach named totals computed during the next action over ``df``.
 
@@ -214,15 +175,6 @@ def previous_in_group(df: DataFrame, key: str | Sequence[str], order: Sequence[C
     return df.withColumn(out, F.lag(col).over(Window.partitionBy(*_cols(key)).orderBy(*order)))
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return df.orderBy(*order)
-
-
-def sort_within_group(df: DataFrame, key: str, value: str, out: str = "values") -> DataFrame:
-    """Ascending list of values per key."""
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(out))
-
-
 def top_values_per_group(df: DataFrame, key: str, value: str, n: int = 3, out: str = "top_values") -> DataFrame:
     """The ``n`` largest values per key as one descending list; no padding.
 
@@ -235,10 +187,6 @@ def top_values_per_group(df: DataFrame, key: str, value: str, n: int = 3, out: s
 
 # --- set operations -------------------------------------------------------------------
 
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b)
-
-
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.intersect(b)
 

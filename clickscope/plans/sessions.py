@@ -130,15 +130,16 @@ def sample_quotas(kept: DataFrame, n: int) -> DataFrame:
     """Sessions and sample quota per start date and hour.
 
     ``per_day = n div days``; ``quota = min(hour_count, hour_count * per_day div day_count)``.
-    The per-hour table has at most 24 rows per day, so its day-level windows
-    are tiny.
+    The per-hour table has at most 24 rows per day, so its windows are tiny;
+    days are counted by their first hour.
     """
     hours = (kept.where(F.col("start_time").isNotNull())
              .groupBy(F.to_date("start_time").alias("date"), F.hour("start_time").alias("hour"))
              .agg(F.count(F.lit(1)).alias("hour_count")))
     day_count = F.sum("hour_count").over(Window.partitionBy("date"))
-    days = F.size(F.collect_set("date").over(Window.partitionBy()))
-    with_days = hours.withColumn("day_count", day_count).withColumn("__days", days)
+    first_hour = F.row_number().over(Window.partitionBy("date").orderBy("hour")) == 1
+    with_days = (hours.withColumns({"day_count": day_count, "__first": first_hour})
+                 .withColumn("__days", F.count_if("__first").over(Window.partitionBy())))
     per_day = (F.lit(int(n)) / F.col("__days")).cast("bigint")
     quota = F.least(F.col("hour_count"),
                     (F.col("hour_count") * per_day / F.col("day_count")).cast("bigint"))
@@ -177,8 +178,8 @@ def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int, salts: int
             .drop("__rn", "__r", "__salt", "quota"))
 
 
-def category_counts(actions: DataFrame) -> DataFrame:
-    """Click, order and pay counts of every category seen in any role; absent roles are 0.
+def category_counts(actions: DataFrame, *keys: str) -> DataFrame:
+    """Click, order and pay counts of every category seen in any role, per ``keys``; absent roles are 0.
 
     Each action is exploded once into (category, role flags) rows; list items
     and repeated rows count each time.
@@ -194,8 +195,8 @@ def category_counts(actions: DataFrame) -> DataFrame:
         tagged(F.coalesce(id_items("order_category_ids"), F.array().cast("array<bigint>")), 0, 1, 0),
         tagged(F.coalesce(id_items("pay_category_ids"), F.array().cast("array<bigint>")), 0, 0, 1),
     )
-    return (actions.select(F.inline(roles))
-            .groupBy("category_id")
+    return (actions.select(*keys, F.inline(roles))
+            .groupBy(*keys, "category_id")
             .agg(F.sum("c").cast("bigint").alias("click_count"),
                  F.sum("o").cast("bigint").alias("order_count"),
                  F.sum("p").cast("bigint").alias("pay_count")))
@@ -206,19 +207,21 @@ def category_order() -> list[Column]:
     return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
 
-def top_categories(actions: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` categories by clicks, orders, pays (descending), then id; ranked 1..k."""
-    counts = category_counts(actions)
-    top = counts.orderBy(*category_order()).limit(k)
+def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` categories of a ``category_counts`` table by clicks, orders, pays (descending), then id; ranked 1..k."""
+    totals = counts.groupBy("category_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("click_count", "order_count", "pay_count")])
+    top = totals.orderBy(*category_order()).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*category_order())))
 
 
-def top_sessions_per_category(actions: DataFrame, categories: DataFrame, k: int = 10) -> DataFrame:
-    """Per listed category, the ``k`` sessions with most clicks on it (ties by session id)."""
-    cats = F.broadcast(categories.select(F.col("category_id").alias("click_category_id")))
-    clicks = (actions.join(cats, "click_category_id", "left_semi")
-              .groupBy(F.col("click_category_id").alias("category_id"), "session_id")
-              .agg(F.count(F.lit(1)).alias("click_count")))
+def top_sessions_per_category(counts: DataFrame, categories: DataFrame, k: int = 10) -> DataFrame:
+    """Per listed category, the ``k`` sessions with most clicks on it (ties by session id).
+
+    ``counts`` holds ``category_counts`` per ``session_id``.
+    """
+    clicks = (counts.where("click_count > 0").join(categories.select("category_id"), "category_id", "left_semi")
+              .select("category_id", "session_id", "click_count"))
     return top_n_per_group(clicks, "category_id",
                            [F.desc("click_count"), F.asc("session_id")], k, rank_col=None)
 
@@ -316,27 +319,40 @@ def top10_category(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSIO
                    out_dir: str | None = None) -> DataFrame:
     """Top ten categories of a task's kept sessions, written to ``top10_category``."""
     acts = session_cohort_actions(spark, root, task_id)
-    top = top_categories(acts, 10).select(
+    top = top_categories(category_counts(acts), 10).select(
         F.lit(task_id).cast("bigint").alias("task_id"), "rank", "category_id",
         "click_count", "order_count", "pay_count")
     return _written(spark, top, out_dir, "top10_category", task_id)
 
 
+def _session_categories(acts: DataFrame, task_id: int) -> Materialized:
+    """The counts both rankings are taken from: one row per kept session and category, written once."""
+    return Materialized(category_counts(acts, "session_id"), f"task-{task_id}-categories")
+
+
 def top10_session(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
                   out_dir: str | None = None) -> DataFrame:
     """For each top-ten category of a task, its ten most clicking kept sessions (``top10_session``)."""
-    acts = session_cohort_actions(spark, root, task_id)
-    top = top_sessions_per_category(acts, top_categories(acts, 10), 10)
-    rows = top.select(F.lit(task_id).cast("bigint").alias("task_id"), "category_id", "session_id", "click_count")
-    return _written(spark, rows, out_dir, "top10_session", task_id)
+    held = _session_categories(session_cohort_actions(spark, root, task_id), task_id)
+    try:
+        top = top_sessions_per_category(held.df, top_categories(held.df, 10), 10)
+        rows = top.select(F.lit(task_id).cast("bigint").alias("task_id"), "category_id", "session_id", "click_count")
+        return _written(spark, rows, out_dir, "top10_session", task_id)
+    finally:
+        held.release()
 
 
 def top_session_details(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
                         out_dir: str | None = None) -> DataFrame:
     """In-range actions of a task's top sessions, each action once, written apart from the sample's details."""
-    acts = session_cohort_actions(spark, root, task_id)
-    top = top_sessions_per_category(acts, top_categories(acts, 10), 10)
-    return _written(spark, detail_rows(acts, top, task_id), out_dir, "top10_session_detail", task_id)
+    p = load_task(spark, root, task_id)
+    held = _session_categories(session_cohort_actions(spark, root, task_id), task_id)
+    try:
+        top = top_sessions_per_category(held.df, top_categories(held.df, 10), 10)
+        acts = range_actions(_actions(spark, root), p.start_date, p.end_date)
+        return _written(spark, detail_rows(acts, top, task_id), out_dir, "top10_session_detail", task_id)
+    finally:
+        held.release()
 
 
 OUTPUT_TABLES = ["session_aggr_stat", "session_random_extract", "session_detail",
@@ -350,35 +366,36 @@ def session_analysis_task(spark: SparkSession, root: str, task_id: int = DEFAULT
 
     Writes six tables under ``out_dir`` (default: the warehouse), each
     partitioned by ``task_id`` so a rerun replaces exactly that task's rows.
-    The kept sessions and their actions feed several outputs, so they are
-    written once to the shared checkpoint folder (which also cuts their
-    lineage) and removed when the task is done.
+    The kept sessions and their counts per category feed several outputs, so
+    both small tables are written once to the shared checkpoint folder (which
+    also cuts their lineage) and removed when the task is done.  Details are
+    read from the log for the sessions chosen, never copied for all.
     """
     p = load_task(spark, root, task_id)
     out = (out_dir or output_root(spark)).rstrip("/")
     actions = range_actions(_actions(spark, root), p.start_date, p.end_date)
     kept_m = Materialized(cohort_sessions(actions, read_table(spark, root, "user_info"), p),
                           f"task-{task_id}-sessions")
-    acts_m = Materialized(cohort_actions(actions, kept_m.df, p), f"task-{task_id}-actions")
-    kept, acts = kept_m.df, acts_m.df
+    kept = kept_m.df
+    counts_m = _session_categories(cohort_actions(actions, kept, p), task_id)
     try:
         tag = F.lit(task_id).cast("bigint").alias("task_id")
         stat = length_stats(kept).select(tag, "*")
         replace_task_rows(stat, f"{out}/session_aggr_stat", task_id)
 
         sample = stratified_sample(kept, sample_quotas(kept, n), seed, most=n)
-        replace_task_rows(sample_rows_out(sample, task_id), f"{out}/session_random_extract", task_id)
-        replace_task_rows(detail_rows(acts, sample, task_id), f"{out}/session_detail", task_id)
-
-        top = top_categories(acts, 10)
-        replace_task_rows(top.select(tag, "rank", "category_id", "click_count", "order_count", "pay_count"),
-                          f"{out}/top10_category", task_id)
-        sessions = top_sessions_per_category(acts, top, 10)
-        replace_task_rows(sessions.select(tag, "category_id", "session_id", "click_count"),
-                          f"{out}/top10_session", task_id)
-        replace_task_rows(detail_rows(acts, sessions, task_id), f"{out}/top10_session_detail", task_id)
+        sample = _written(spark, sample_rows_out(sample, task_id), out, "session_random_extract", task_id)
+        replace_task_rows(detail_rows(actions, sample, task_id), f"{out}/session_detail", task_id)
+
+        top = top_categories(counts_m.df, 10)
+        top = _written(spark, top.select(tag, "rank", "category_id", "click_count", "order_count", "pay_count"),
+                       out, "top10_category", task_id)
+        sessions = top_sessions_per_category(counts_m.df, top, 10)
+        sessions = _written(spark, sessions.select(tag, "category_id", "session_id", "click_count"),
+                            out, "top10_session", task_id)
+        replace_task_rows(detail_rows(actions, sessions, task_id), f"{out}/top10_session_detail", task_id)
     finally:
-        acts_m.release()
+        counts_m.release()
         kept_m.release()
     result = spark.read.parquet(f"{out}/session_aggr_stat").where(F.col("task_id") == task_id)
     return result.select(F.col("task_id").cast("bigint"), *[c for c in result.columns if c != "task_id"])

@@ -15,11 +15,6 @@ def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(table_path(root, name))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files as one ``line`` row per line."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Delimited text without header or quoting, typed by ``schema``; bad fields are null."""
     return spark.read.csv(path, schema=schema, sep=sep, quote="", header=False, mode="PERMISSIVE")

@@ -1,9 +1,10 @@
 """Action-log streams: search-term counts and top products per category in sliding windows.
 
 Windows are 60 seconds long and start every 10 seconds (aligned to the
-epoch), so each event lies in six windows.  The streaming aggregation keeps
-its running counts in Spark's state store and emits changed rows in update
-mode; the sink upserts them by key.  Without a watermark no event is
+epoch), so each event lies in six windows.  Events are counted once, per
+10-second slot; a window's count is the sum of its six slots.  The streaming
+aggregation keeps its running counts in Spark's state store and emits changed
+rows in update mode; the sink upserts them by key.  Without a watermark no event is
 dropped as late; give ``late_delay`` to bound the state.
 """
 
@@ -27,23 +28,30 @@ WINDOW_LENGTH = "60 seconds"
 WINDOW_SLIDE = "10 seconds"
 
 
-def _windowed_counts(events: DataFrame, keys: list[str], late_delay: str | None) -> DataFrame:
+def _slot_counts(events: DataFrame, keys: list[str], late_delay: str | None) -> DataFrame:
     if late_delay:
         events = events.withWatermark("t", late_delay)
-    w = F.window("t", WINDOW_LENGTH, WINDOW_SLIDE)
-    return events.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys,
-        F.col("n").cast("bigint").alias("n"))
+    slot = F.window("t", WINDOW_SLIDE)
+    return events.groupBy(slot.alias("w"), *keys).agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("w.start").alias("slot"), *keys, F.col("n").cast("bigint").alias("n"))
+
+
+def _window_sums(slots: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts per sliding window from the counts of its slots."""
+    w = F.window("slot", WINDOW_LENGTH, WINDOW_SLIDE)
+    return slots.groupBy(w.alias("w"), *keys).agg(F.sum("n").cast("bigint").alias("n")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "n")
 
 
 def _run(spark: SparkSession, root: str, job: str, counts_of, schema: str, keys: list[str],
-         late_delay: str | None, run_dir: str | None, compact_every: int = 20) -> DataFrame:
+         late_delay: str | None, run_dir: str | None, max_files_per_trigger: int | None,
+         compact_every: int = 20) -> DataFrame:
     source = f"{root.rstrip('/')}/user_visit_action.parquet"
     folder = run_folder(spark, job, run_dir)
-    table = VersionedTable(f"{folder}/tables/counts", schema, "upsert", ["window_start", *keys])
-    stream = stream_table(spark, source, ACTION_SCHEMA)
+    table = VersionedTable(f"{folder}/tables/counts", schema, "upsert", ["slot", *keys])
+    stream = stream_table(spark, source, ACTION_SCHEMA, max_files_per_trigger)
     timed = stream.withColumn("t", parse_action_time("action_time")).where(F.col("t").isNotNull())
-    counts = _windowed_counts(counts_of(timed), keys, late_delay)
+    counts = _slot_counts(counts_of(timed), keys, late_delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
@@ -51,36 +59,31 @@ def _run(spark: SparkSession, root: str, job: str, counts_of, schema: str, keys:
             table.compact(batch.sparkSession, batch_id)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/checkpoint")
-    return table.current(spark)
+    return _window_sums(table.current(spark), keys)
 
 
 def stream_hot_terms(spark: SparkSession, root: str, late_delay: str | None = None,
-                     run_dir: str | None = None) -> DataFrame:
+                     run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Search-term counts per sliding window; every count is kept."""
     def terms(t: DataFrame) -> DataFrame:
         kw = F.col("search_keyword")
         return t.where(kw.isNotNull() & (kw != "")).select("t", kw.alias("term"))
     counts = _run(spark, root, "stream_hot_terms", terms,
-                  "window_start timestamp, window_end timestamp, term string, n bigint",
-                  ["term"], late_delay, run_dir)
+                  "slot timestamp, term string, n bigint",
+                  ["term"], late_delay, run_dir, max_files_per_trigger)
     return counts.select("window_start", "window_end", "term", F.col("n").alias("term_count"))
 
 
-def top_terms(counts: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` most searched terms of each window, for display."""
-    return top_n_per_group(counts, "window_start", [F.desc("term_count"), F.asc("term")], n)
-
-
 def stream_category_top_products(spark: SparkSession, root: str, n: int = 3, late_delay: str | None = None,
-                                 run_dir: str | None = None) -> DataFrame:
+                                 run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Top ``n`` clicked products per category in each sliding window."""
     def clicks(t: DataFrame) -> DataFrame:
         return (t.where(F.col("click_category_id").isNotNull() & F.col("click_product_id").isNotNull())
                 .select("t", F.col("click_category_id").alias("category_id"),
                         F.col("click_product_id").alias("product_id")))
     counts = _run(spark, root, "stream_category_top_products", clicks,
-                  "window_start timestamp, window_end timestamp, category_id bigint, product_id bigint, n bigint",
-                  ["category_id", "product_id"], late_delay, run_dir)
+                  "slot timestamp, category_id bigint, product_id bigint, n bigint",
+                  ["category_id", "product_id"], late_delay, run_dir, max_files_per_trigger)
     top = top_n_per_group(counts, ["window_start", "category_id"], [F.desc("n"), F.asc("product_id")], n)
     return top.select("window_start", "window_end", "category_id", "rank", "product_id",
                       F.col("n").alias("click_count"))

@@ -1,7 +1,7 @@
 """Site log stream: views, visitors, registrations and one-view visitors per event-time window.
 
-Each micro-batch is reduced to per-window, per-page, per-visitor view counts
-and per-window registration counts, which the sink accumulates by batch id.
+Each micro-batch is reduced in one aggregation to event counts per window and
+action, views also per page and visitor, which the sink accumulates by batch id.
 Distinct visitors and one-view visitors are then exact aggregates over the
 accumulated per-visitor counts, so no event is dropped as late and a
 replayed batch changes nothing.
@@ -19,64 +19,49 @@ NEWS_SCHEMA = "date string, ts_ms bigint, userid bigint, pageid bigint, section
 #: Tumbling window length used when none is given (the feed's batch length).
 DEFAULT_WINDOW = "5 seconds"
 
-VISITS_SCHEMA = "window_start timestamp, window_end timestamp, pageid bigint, userid bigint, views bigint"
-REGS_SCHEMA = "window_start timestamp, window_end timestamp, registrations bigint"
-EVENTS_SCHEMA = "window_start timestamp, window_end timestamp, events bigint"
-VISIT_KEYS = ["window_start", "window_end", "pageid", "userid"]
+ACTIVITY_SCHEMA = ("window_start timestamp, window_end timestamp, action string, pageid bigint, userid bigint, "
+                   "events bigint")
 WINDOW_KEYS = ["window_start", "window_end"]
+ACTIVITY_KEYS = [*WINDOW_KEYS, "action", "pageid", "userid"]
 
 
-def windowed(log: DataFrame, length: str) -> DataFrame:
+def batch_activity(log: DataFrame, length: str) -> DataFrame:
+    """Events per window and action; views also per page and visitor (null visitor kept as its own value)."""
     w = F.window(F.timestamp_millis("ts_ms"), length)
-    return log.withColumns({"window_start": w.start, "window_end": w.end})
+    of_view = lambda c: F.when(F.col("action") == "view", F.col(c)).alias(c)
+    return (log.select(w.start.alias("window_start"), w.end.alias("window_end"), "action", of_view("pageid"), of_view("userid"))
+            .groupBy(*ACTIVITY_KEYS).agg(F.count(F.lit(1)).alias("events")))
 
 
-def batch_visits(log: DataFrame, length: str) -> DataFrame:
-    """Views per window, page and visitor (null visitor kept as its own value)."""
-    return (windowed(log.where(F.col("action") == "view"), length)
-            .groupBy(*VISIT_KEYS).agg(F.count(F.lit(1)).alias("views")))
-
-
-def batch_registrations(log: DataFrame, length: str) -> DataFrame:
-    return (windowed(log.where(F.col("action") == "register"), length)
-            .groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("registrations")))
-
-
-def batch_events(log: DataFrame, length: str) -> DataFrame:
-    """Events of any action per window, so windows without views or registrations still show."""
-    return windowed(log, length).groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("events"))
-
-
-def site_table_set(folder: str) -> tuple[VersionedTable, VersionedTable, VersionedTable]:
-    """Accumulated per-visitor view counts, per-window registrations and per-window events of a run."""
-    return (VersionedTable(f"{folder}/tables/visits", VISITS_SCHEMA, "sum", VISIT_KEYS, "views"),
-            VersionedTable(f"{folder}/tables/registrations", REGS_SCHEMA, "sum", WINDOW_KEYS, "registrations"),
-            VersionedTable(f"{folder}/tables/events", EVENTS_SCHEMA, "sum", WINDOW_KEYS, "events"))
+def activity_table(folder: str) -> VersionedTable:
+    """The accumulated event counts of a run."""
+    return VersionedTable(f"{folder}/tables/activity", ACTIVITY_SCHEMA, "sum", ACTIVITY_KEYS, "events")
 
 
 def run_site_stream(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
-                    run_dir: str | None = None, compact_every: int = 20) -> str:
+                    run_dir: str | None = None, max_files_per_trigger: int | None = None,
+                    compact_every: int = 20) -> str:
     """Consume the site log as a stream and return the run folder holding its tables."""
     source = f"{root.rstrip('/')}/news_access.parquet"
     folder = run_folder(spark, f"news_realtime-{length.replace(' ', '')}", run_dir)
-    tables = site_table_set(folder)
-    visits, regs, events = tables
+    activity = activity_table(folder)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        visits.write(batch_visits(batch, length), batch_id)
-        regs.write(batch_registrations(batch, length), batch_id)
-        events.write(batch_events(batch, length), batch_id)
+        activity.write(batch_activity(batch, length), batch_id)
         if (batch_id + 1) % compact_every == 0:
-            for t in tables:
-                t.compact(batch.sparkSession, batch_id)
+            activity.compact(batch.sparkSession, batch_id)
 
-    log = stream_table(spark, source, NEWS_SCHEMA)
+    log = stream_table(spark, source, NEWS_SCHEMA, max_files_per_trigger)
     run_available(log.writeStream.foreachBatch(sink), f"{folder}/checkpoint")
     return folder
 
 
 def site_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return tuple(t.current(spark) for t in site_table_set(folder))
+    """Views per window, page and visitor; registrations per window; and every window with an event."""
+    activity = activity_table(folder).current(spark)
+    visits = activity.where("action = 'view'").select(*WINDOW_KEYS, "pageid", "userid", F.col("events").alias("views"))
+    regs = activity.where("action = 'register'").select(*WINDOW_KEYS, F.col("events").alias("registrations"))
+    return visits, regs, activity.select(*WINDOW_KEYS).distinct()
 
 
 def _visitors(visits: DataFrame) -> DataFrame:
@@ -85,39 +70,39 @@ def _visitors(visits: DataFrame) -> DataFrame:
 
 
 def stream_page_views(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
-                      run_dir: str | None = None) -> DataFrame:
+                      run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Views per page in each window."""
-    visits, _, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    visits, _, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir, max_files_per_trigger))
     return visits.groupBy(*WINDOW_KEYS, "pageid").agg(F.sum("views").cast("bigint").alias("pv"))
 
 
 def stream_page_visitors(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
-                         run_dir: str | None = None) -> DataFrame:
+                         run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct visitors per page in each window, anonymous views as one visitor."""
-    visits, _, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    visits, _, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir, max_files_per_trigger))
     return visits.groupBy(*WINDOW_KEYS, "pageid").agg(F.count(F.lit(1)).alias("uv"))
 
 
 def stream_registrations(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
-                         run_dir: str | None = None) -> DataFrame:
+                         run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Registrations in each window that has any."""
-    _, regs, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    _, regs, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir, max_files_per_trigger))
     return regs
 
 
 def stream_bounces(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
-                   run_dir: str | None = None) -> DataFrame:
+                   run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Visitors and one-view visitors in each window with a view."""
-    visits, _, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    visits, _, _ = site_tables(spark, run_site_stream(spark, root, length, run_dir, max_files_per_trigger))
     return _visitors(visits).groupBy(*WINDOW_KEYS).agg(
         F.count(F.lit(1)).alias("visitors"),
         F.count_if(F.col("views") == 1).cast("bigint").alias("one_view_visitors"))
 
 
 def news_realtime_stats(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
-                        run_dir: str | None = None) -> DataFrame:
+                        run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per window: page views, visitors, registrations and one-view visitors."""
-    visits, regs, events = site_tables(spark, run_site_stream(spark, root, length, run_dir))
+    visits, regs, events = site_tables(spark, run_site_stream(spark, root, length, run_dir, max_files_per_trigger))
     views = _visitors(visits).groupBy(*WINDOW_KEYS).agg(
         F.sum("views").cast("bigint").alias("page_views"),
         F.count(F.lit(1)).alias("unique_visitors"),

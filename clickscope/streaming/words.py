@@ -49,12 +49,3 @@ def per_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
 def running_counts(spark: SparkSession, folder: str, through_batch: int | None = None) -> DataFrame:
     """Word counts over all batches so far (or through ``through_batch``)."""
     return word_table(folder).current(spark, before=None if through_batch is None else through_batch + 1)
-
-
-def running_word_count_stream(docs: DataFrame) -> DataFrame:
-    """Running word counts kept in Spark's state store.
-
-    On a streaming DataFrame the grouped count is a stateful aggregation
-    whose state never expires; write it in update or complete mode.
-    """
-    return batch_word_counts(docs)
