@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .staging import stage
+from .staging import release, stage
 
 
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -25,7 +25,8 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         larger = stage(both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct(), "links")
         least = larger.groupBy("hi").agg(F.min("lo").alias("m"))
         smaller = larger.join(least, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        edges = stage(smaller.union(least).distinct(), "links")
+        before, edges = edges, stage(smaller.union(least).distinct(), "links")
+        release(before, larger)
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
         if now == seen:
             break

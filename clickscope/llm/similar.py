@@ -18,6 +18,7 @@ pair, and no link between groups is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,15 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .bytetext import PLACES, mix, shingles, text_chunks, words
 from .components import components
-from .staging import settings, stage
+from .staging import release, settings, stage
 
 #: Smallest set size of each ring: the rings widen by half.
 RINGS = [1, 2, 3]
 while RINGS[-1] < 1 << 40:
     RINGS.append(RINGS[-1] + max(1, RINGS[-1] // 2))
 _RINGS = np.array(RINGS)
+#: Shares of the region keys that are matched one after the other.
+SLICES = 4
 
 
 def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -126,6 +129,30 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), batch.column(0)[i].as_py())), pa.array(own)], ["point", "shingle"])
 
 
+def _shared_regions(points: DataFrame) -> DataFrame:
+    """(point, region, shared) for the regions that hold different sets; ``shared`` counts all such regions of a point.
+
+    Regions are matched in slices of their keys, so that only one slice is on its
+    way between executors at a time.  Close copies agree on many parts, which
+    gives many regions with the same members; one of them is kept.
+    """
+    members = points.where("n > 0").select("point", F.explode("regions").alias("region"))
+    slices = []
+    for i in range(SLICES):
+        part = members.where(F.pmod("region", F.lit(SLICES)) == i)
+        # A region needs two different sets; copies of one set are one point.
+        several = (part.groupBy("region").agg(F.min("point").alias("least"), F.max("point").alias("most"))
+                   .where("least <> most").select("region"))
+        slices.append(stage(part.join(several, "region").distinct(), "regions"))
+    regions = reduce(DataFrame.union, slices)
+    distinct = (regions.groupBy("region").agg(F.bit_xor("point").alias("who"), F.count("*").alias("many"))
+                .groupBy("who", "many").agg(F.min("region").alias("region"), F.count("*").alias("times")))
+    kept = stage(regions.join(distinct.select("region", "times"), "region").select("region", "point", "times"), "regions")
+    release(*slices)
+    shared = kept.groupBy("point").agg(F.sum("times").alias("shared"))
+    return stage(kept.drop("times").join(shared, "point"), "regions")
+
+
 def _compare(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """(a, b, both, either): how much the shingle sets of each pair of points share."""
     side = lambda c, s: sets.select(F.col("point").alias(c), F.col("shingles").alias(s))
@@ -193,13 +220,10 @@ def linked_groups(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100, do
     ignored.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    points = stage(texts.mapInArrow(_map_sets(k, num, den), "doc_id long, n long, point long, regions array<long>"), "set-regions")
-    members = points.where("n > 0").select("point", F.explode("regions").alias("region"))
-    # A region needs two different sets; copies of one set are one point.
-    shared = (members.groupBy("region").agg(F.min("point").alias("least"), F.max("point").alias("most"))
-              .where("least <> most").select("region"))
-    regions = stage(members.join(shared, "region").distinct(), "regions")
-    regions = stage(regions.join(regions.groupBy("point").agg(F.count("*").alias("shared")), "point"), "regions")
+    wide = stage(texts.mapInArrow(_map_sets(k, num, den), "doc_id long, n long, point long, regions array<long>"), "set-regions")
+    points = stage(wide.select("doc_id", "n", "point"), "set-points")
+    regions = _shared_regions(wide)
+    release(wide)
     holders = (points.groupBy("point").agg(F.min("doc_id").alias("doc_id"))
                .join(regions.select("point").distinct(), "point", "left_semi"))
     sets = stage(texts.join(holders, "doc_id").select("point", "text").mapInArrow(_full_sets(k), "point long, shingles binary"), "shingle-sets")
@@ -208,6 +232,7 @@ def linked_groups(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100, do
     links = linked(_to_pivots(regions))
     rest = _remaining(_open(regions, components(links)), sets, num, den)
     groups = components(links.union(linked(stage(rest, "set-pairs"))))
+    release(regions, sets)
 
     named = points.select("doc_id", "n", "point").join(groups.withColumnsRenamed({"node": "point"}), "point", "left").withColumn(
         "group", F.when(F.col("n") > 0, F.coalesce("component", "point")))
