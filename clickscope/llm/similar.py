@@ -37,6 +37,8 @@ while RINGS[-1] < 1 << 40:
 _RINGS = np.array(RINGS)
 #: Shares of the region keys that are matched one after the other.
 SLICES = 4
+#: Equal parts of the hash range whose shingles are counted to rule out pairs before whole sets are compared.
+OUTLINE = 128
 
 
 def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -104,7 +106,24 @@ def _full_sets(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, own in enumerate(shingle_sets(batch.column(1), k)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), pa.array([own.tobytes()], pa.binary())], ["point", "shingles"])
+                outline = np.bincount((own >> np.uint64(32)) * np.uint64(OUTLINE) >> np.uint64(32), minlength=OUTLINE).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), pa.array([own.tobytes()], pa.binary()),
+                                                  pa.array([outline.tobytes()], pa.binary())], ["point", "shingles", "outline"])
+    return run
+
+
+def _maybe_linked(num: int, den: int):
+    """Keep the pairs whose outlines allow a link.
+
+    Two sets differ in at least as many shingles as the counts of their outlines
+    differ, so no linked pair is lost.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(c.to_pylist()), np.int32).reshape(-1, OUTLINE).astype(np.int64)
+                    for c in (batch.column("x"), batch.column("y")))
+            near = np.abs(x - y).sum(1) * (den + num) <= (x.sum(1) + y.sum(1)) * (den - num)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
     return run
 
 
@@ -153,12 +172,15 @@ def _shared_regions(points: DataFrame) -> DataFrame:
     return stage(kept.drop("times").join(shared, "point"), "regions")
 
 
-def _compare(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(a, b, both, either): how much the shingle sets of each pair of points share."""
-    side = lambda c, s: sets.select(F.col("point").alias(c), F.col("shingles").alias(s))
+def _compare(sets: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
+    """(a, b, both, either): how much the shingle sets of each pair share, for all pairs of points that may be linked."""
+    def with_both(pairs: DataFrame, what: str) -> DataFrame:
+        side = lambda c, s: sets.select(F.col("point").alias(c), F.col(what).alias(s))
+        return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+
+    near = stage(with_both(pairs, "outline").mapInArrow(_maybe_linked(num, den), "a long, b long"), "near-sets")
     with settings(sets.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch="1000"):
-        return stage(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
-                     .mapInArrow(_overlaps, "a long, b long, both long, either long"), "set-overlaps")
+        return stage(with_both(near, "shingles").mapInArrow(_overlaps, "a long, b long, both long, either long"), "set-overlaps")
 
 
 def _open(regions: DataFrame, groups: DataFrame) -> DataFrame:
@@ -226,9 +248,9 @@ def linked_groups(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100, do
     release(wide)
     holders = (points.groupBy("point").agg(F.min("doc_id").alias("doc_id"))
                .join(regions.select("point").distinct(), "point", "left_semi"))
-    sets = stage(texts.join(holders, "doc_id").select("point", "text").mapInArrow(_full_sets(k), "point long, shingles binary"), "shingle-sets")
+    sets = stage(texts.join(holders, "doc_id").select("point", "text").mapInArrow(_full_sets(k), "point long, shingles binary, outline binary"), "shingle-sets")
 
-    linked = lambda pairs: _compare(sets, pairs).where(F.col("both") * den >= F.col("either") * num).select("a", "b")
+    linked = lambda pairs: _compare(sets, pairs, num, den).where(F.col("both") * den >= F.col("either") * num).select("a", "b")
     links = linked(_to_pivots(regions))
     rest = _remaining(_open(regions, components(links)), sets, num, den)
     groups = components(links.union(linked(stage(rest, "set-pairs"))))
