@@ -211,9 +211,9 @@ def _remaining(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataF
     of them is.  One of two linked sets has few of them; the search starts there.
     """
     open_sets = sets.join(members.select("point").distinct(), "point", "left_semi").select("point", "shingles")
-    private = (open_sets.mapInArrow(_spread, "point long, shingle long")
-               .groupBy("shingle").agg(F.count("*").alias("in"), F.min("point").alias("point")).where("in = 1")
-               .groupBy("point").agg(F.count("*").alias("private")))
+    private = stage(open_sets.mapInArrow(_spread, "point long, shingle long")
+                    .groupBy("shingle").agg(F.count("*").alias("in"), F.min("point").alias("point")).where("in = 1")
+                    .groupBy("point").agg(F.count("*").alias("private")), "private-shingles")
     sizes = (open_sets.select("point", (F.length("shingles") / 8).alias("n")).join(private, "point", "left").fillna(0, ["private"])
              .select("point", "private", (F.col("n") - F.col("private")).alias("common"), "n"))
     every = members.groupBy("point").agg(F.sort_array(F.collect_list("region")).alias("all"))  # at most a set's own parts
