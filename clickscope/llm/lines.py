@@ -1,4 +1,4 @@
-"""Drop boilerplate lines: lines that a large share of their own site's pages contain."""
+"""Drop boilerplate lines: lines that many different pages of their own site contain."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .staging import free_name
+from .staging import free_name, release, stage
 
-#: A line on more than this share of its site's pages is boilerplate.
+#: A line on more than this share of its site's different pages is boilerplate.
 MAX_RATIO = 0.1
 #: ... if it is on at least this many pages, so that small sites keep their own text.
 MIN_PAGES = 4
@@ -23,19 +23,52 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
 
 
+def _blocks(rows: DataFrame) -> DataFrame:
+    """(site, page, lines, around): the common lines of each page, alone and in unbroken runs, with a hash of what is next to them."""
+    def common(i: Column) -> Column:
+        return F.array_contains("common", F.element_at("keys", i))
+
+    def span(a: Column, b: Column) -> Column:
+        return F.struct(F.slice("keys", a + 1, b - a - 1).alias("lines"),
+                        F.xxhash64(F.element_at("keys", a), F.element_at("keys", b)).alias("around"))
+
+    at = F.sequence(F.lit(1), F.size("keys"))
+    marked = rows.select("site", "keys", "common", F.filter(at, common).alias("hits"), F.filter(at, lambda i: ~common(i)).alias("own"))
+    between = F.size("own") - 1
+    runs = F.zip_with(F.slice("own", F.lit(1), between), F.slice("own", F.lit(2), between), span)
+    alone = F.transform("hits", lambda i: span(i - 1, i + 1))
+    return (marked.where(F.size("hits") > 0)
+            .select("site", F.xxhash64("keys").alias("page"), F.explode(F.concat(runs, alone)).alias("block"))
+            .select("site", "page", "block.*").where(F.size("lines") > 0))
+
+
 def site_boilerplate(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """(site, boilerplate): for each site, the hashes of its boilerplate lines.
 
-    A page counts once for each line it contains.  A site's array holds at most
-    (distinct lines per page) / ``max_ratio`` hashes, however many pages it has.
+    Pages with the same lines count as one page.  A line, or a run of common
+    lines, counts as often as it has different neighbours, once a page at most:
+    the lines of a text copied with a change here or there mostly keep their
+    neighbours, those of a header or footer do not.  A site's array holds at most (distinct
+    lines per page) / ``max_ratio`` hashes, however many pages it has.
     """
     site = F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit("")).alias("site")
-    rows = pages.select(site, F.array_distinct(F.transform(_lines(F.col(text)), _key)).alias("keys"))
+    blank = _key(F.lit(""))
+    filled = F.filter(F.transform(_lines(F.col(text)), _key), lambda key: key != blank)
+    rows = stage(pages.select(site, F.concat(F.array(blank), filled, F.array(blank)).alias("keys")).distinct(), "site-lines")
     totals = rows.groupBy("site").agg(F.count("*").alias("pages"))
-    return (rows.select("site", F.explode("keys").alias("key")).where(F.col("key") != _key(F.lit("")))
-            .groupBy("site", "key").agg(F.count("*").alias("on")).where(F.col("on") >= min_pages)
-            .join(totals, "site").where(F.col("on") > F.col("pages") * max_ratio)
-            .groupBy("site").agg(F.collect_list("key").alias("boilerplate")))
+
+    def frequent(counted: DataFrame) -> DataFrame:
+        return counted.where(F.col("on") >= min_pages).join(totals, "site").where(F.col("on") > F.col("pages") * max_ratio)
+
+    common = stage(frequent(rows.select("site", F.explode(F.array_distinct("keys")).alias("key")).where(F.col("key") != blank)
+                            .groupBy("site", "key").agg(F.count("*").alias("on")))
+                   .groupBy("site").agg(F.collect_list("key").alias("common")), "site-common-lines")
+    blocks = (_blocks(rows.join(common, "site")).groupBy("site", "page", "lines").agg(F.min("around").alias("around"))
+              .groupBy("site", "lines").agg(F.count_distinct("around").alias("on")))
+    found = stage(frequent(blocks).select("site", F.explode("lines").alias("key"))
+                  .groupBy("site").agg(F.collect_set("key").alias("boilerplate")), "site-boilerplate")
+    release(rows, common)
+    return found
 
 
 def drop_site_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO,

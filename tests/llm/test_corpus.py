@@ -48,6 +48,16 @@ def test_boilerplate_lines_go_by_site(spark):
     assert (got[0]["gone"], got[8]["gone"], got[0]["site"], len(got)) == (1, 0, "x", len(rows))
 
 
+def test_copied_pages_are_not_boilerplate(spark):
+    copy = ["one", "two", "", "three", "four", "five", "six"]
+    changed = ["\n".join([*copy[:i], f"changed {i}", *copy[i + 1:]]) for i in (0, 1, 3, 4, 5, 6)]
+    texts = [f"text {i}\nterms\n\nprivacy\ncontact" for i in range(20)] + ["\n".join(copy)] * 20 + changed
+    pages = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "id int, source string, text string")
+    got = {r["id"]: r["text"] for r in lines.drop_site_boilerplate(pages).collect()}
+    assert [got[i] for i in range(20)] == [f"text {i}\n" for i in range(20)]
+    assert [got[i] for i in range(20, len(texts))] == texts[20:]
+
+
 def test_targets_share_what_small_sources_cannot_give():
     goal = mixing.targets({"a": 100, "b": 100, None: 10}, [3, 1, 2], 1.5, 2.0)
     assert goal == {"a": 200.0, "b": 95.0, None: 20.0}
