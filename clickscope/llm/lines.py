@@ -9,7 +9,7 @@ from ..sources.tables import read_table
 from .staging import free_name, release, stage
 
 #: A line on more than this share of its site's different pages is boilerplate.
-MAX_RATIO = 0.1
+MAX_RATIO = 0.01
 #: ... if it is on at least this many pages, so that small sites keep their own text.
 MIN_PAGES = 4
 

@@ -58,6 +58,13 @@ def test_copied_pages_are_not_boilerplate(spark):
     assert [got[i] for i in range(20, len(texts))] == texts[20:]
 
 
+def test_a_line_on_two_percent_of_a_large_site_is_boilerplate(spark):
+    texts = [f"text {i}\nlicence" if i % 50 == 0 else f"text {i}\nrare" if i in (1, 2, 3) else f"text {i}" for i in range(400)]
+    pages = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "id int, source string, text string")
+    got = {r["id"]: r["text"] for r in lines.drop_site_boilerplate(pages).collect()}
+    assert (got[0], got[50], got[1]) == ("text 0", "text 50", "text 1\nrare")
+
+
 def test_targets_share_what_small_sources_cannot_give():
     goal = mixing.targets({"a": 100, "b": 100, None: 10}, [3, 1, 2], 1.5, 2.0)
     assert goal == {"a": 200.0, "b": 95.0, None: 20.0}
