@@ -138,7 +138,8 @@ def _deal(rows: DataFrame, shards: int, seed: int, most: float, n_sources: int)
 def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs`` as often as the mix takes them, with ``shard`` and ``position``.
 
-    Rows are laid out by shard and ordered by position, a local shuffle.  Needs
+    Rows are ordered by shard and position, a local shuffle; a large shard is
+    spread over several partitions that follow each other.  Needs
     ids that are unique and not null; other rows are left out.
     """
     shard, position = free_name(docs, "shard"), free_name(docs, "position")
@@ -146,7 +147,7 @@ def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options)
     dealt = plan.select(F.col("doc_id").alias("_mixed"), F.explode("places").alias("_place"))
     return (docs.join(dealt, F.col(doc_id) == F.col("_mixed"))
             .withColumns({shard: F.col("_place.shard"), position: F.col("_place.position")}).drop("_place", "_mixed")
-            .repartition(shard).sortWithinPartitions(shard, position))
+            .repartitionByRange(shard, position).sortWithinPartitions(shard, position))
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:

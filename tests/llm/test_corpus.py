@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm import chat, lines, mixing, quality, toxicity
 from clickscope.llm.html import cut, main_text
+from clickscope.llm.staging import settings
 
 
 def test_minimum_cut_is_the_cheapest_labelling():
@@ -90,6 +91,14 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_a_large_shard_is_written_by_several_tasks(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "'a' as source", "'some words' as text")
+    with settings(spark, spark__sql__adaptive__coalescePartitions__enabled="false"):
+        rows = mixing.mix(docs, shards=1).select(F.spark_partition_id().alias("part"), "position").collect()
+    assert len({r["part"] for r in rows}) > 1
+    assert [r["position"] for r in rows] == sorted(r["position"] for r in rows)
+
+
 def test_best_branches_are_formatted_and_read_back(spark):
     texts = {"r": "hi <|im_end|>\n", "a": "\\ </s>", "b": "[INST] é", "c": None, "d": "<|im_start|>user\n"}
     rows = [(1, "r", None, 0.0, "user", texts["r"]), (1, "a", "r", 1.0, "assistant", texts["a"]), (1, "b", "r", 2.0, "assistant", texts["b"]),
