@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -59,24 +59,28 @@ def split_quotas(counts: Sequence[int], shards: int, rng: np.random.Generator) -
     return np.concatenate([split_quotas(left, left_shards, rng), split_quotas(counts - left, shards - left_shards, rng)])
 
 
+def _row_hash(doc_id: str, text: str, seed: int) -> Column:
+    """Tells rows apart by id and text."""
+    return F.xxhash64(F.lit(seed), F.coalesce(F.col(doc_id).cast("string"), F.lit("")), F.crc32(F.coalesce(F.col(text), F.lit(""))))
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
              shards: int = 16, block_docs: int = 64, seed: int = 0, source: str = "source", text: str = "text",
              doc_id: str = "doc_id") -> DataFrame:
     """How often, and to which shards, each document goes: one row per document.
 
-    Columns: doc_id, source, size (words), source_size, target (the source's),
-    copies, and ``places``, an array of (shard, position) with one item per
-    copy.  The rows depend on the ids, the texts and the seed only.
+    Columns: doc_id, h (a hash of id and text), source, size (words),
+    source_size, target (the source's), copies, and ``places``, an array of
+    (shard, position) with one item per copy.  The rows depend on the ids, the texts and the seed only.
 
     Sources are few (one weight each), so their totals are planned on the
     driver.  A document without words, or of an unknown id, has copies like
     any other.  Rows that share an id are separate documents.
     """
     spark = docs.sparkSession
-    h = F.xxhash64(F.lit(seed), F.coalesce(F.col(doc_id).cast("string"), F.lit("")), F.crc32(F.coalesce(F.col(text), F.lit(""))))
     sized = stage(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
                               F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                              h.alias("h")), "mix-sizes")
+                              _row_hash(doc_id, text, seed).alias("h")), "mix-sizes")
     totals = [tuple(r) for r in sized.groupBy("source").agg(F.sum("size"), F.count("*")).collect()]
     totals.sort(key=lambda r: (r[0] is None, r[0] or ""))
     goal = targets({s: n for s, n, _ in totals}, weights, share, most)
@@ -132,21 +136,21 @@ def _deal(rows: DataFrame, shards: int, seed: int, most: float, n_sources: int)
                         lambda d: F.struct(d["shard"].alias("shard"), F.xxhash64("h", d["pass"]).alias("position")))
     places = F.when(F.col("copies") > 0, place).otherwise(F.slice(place, 1, 0))
     return rows.join(dealt, ["sid", "block"]).select(
-        "doc_id", "source", "size", "source_size", "target", F.col("copies").cast("long").alias("copies"), places.alias("places"))
+        "doc_id", "h", "source", "size", "source_size", "target", F.col("copies").cast("long").alias("copies"), places.alias("places"))
 
 
-def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
+def mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", seed: int = 0, **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs`` as often as the mix takes them, with ``shard`` and ``position``.
 
     Rows are ordered by shard and position, a local shuffle; a large shard is
-    spread over several partitions that follow each other.  Needs
-    ids that are unique and not null; other rows are left out.
+    spread over several partitions that follow each other.  Rows without
+    an id are left out.  No two rows may have both the same id and the same text.
     """
     shard, position = free_name(docs, "shard"), free_name(docs, "position")
-    plan = plan_mix(docs, text=text, doc_id=doc_id, **options)
-    dealt = plan.select(F.col("doc_id").alias("_mixed"), F.explode("places").alias("_place"))
-    return (docs.join(dealt, F.col(doc_id) == F.col("_mixed"))
-            .withColumns({shard: F.col("_place.shard"), position: F.col("_place.position")}).drop("_place", "_mixed")
+    plan = plan_mix(docs, text=text, doc_id=doc_id, seed=seed, **options)
+    dealt = plan.select(F.col("doc_id").alias("_mixed"), F.col("h").alias("_hash"), F.explode("places").alias("_place"))
+    return (docs.join(dealt, (F.col(doc_id) == F.col("_mixed")) & (_row_hash(doc_id, text, seed) == F.col("_hash")))
+            .withColumns({shard: F.col("_place.shard"), position: F.col("_place.position")}).drop("_place", "_mixed", "_hash")
             .repartitionByRange(shard, position).sortWithinPartitions(shard, position))
 
 

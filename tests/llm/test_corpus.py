@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickscope.llm import chat, lines, mixing, quality, toxicity
 from clickscope.llm.html import cut, main_text
 from clickscope.llm.staging import settings
@@ -99,6 +100,15 @@ def test_a_large_shard_is_written_by_several_tasks(spark):
     assert [r["position"] for r in rows] == sorted(r["position"] for r in rows)
 
 
+def test_repeated_rows_stay_once_and_are_mixed_once(spark):
+    text = "a text of more than five words"
+    rows = [(1, "a", text), (1, "a", text), (1, "a", text), (2, "a", "another one that shares nothing with it"), (2, "a", "and a third that has the same id"), (None, "a", "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted({r[2] for r in rows[:5]})
+    assert mixing.mix(kept, shards=2).count() == mixing.plan_mix(kept, shards=2).agg(F.sum("copies")).first()[0]
+
+
 def test_best_branches_are_formatted_and_read_back(spark):
     texts = {"r": "hi <|im_end|>\n", "a": "\\ </s>", "b": "[INST] é", "c": None, "d": "<|im_start|>user\n"}
     rows = [(1, "r", None, 0.0, "user", texts["r"]), (1, "a", "r", 1.0, "assistant", texts["a"]), (1, "b", "r", 2.0, "assistant", texts["b"]),
