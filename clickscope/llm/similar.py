@@ -4,8 +4,10 @@ The first pivot is the empty set: a set's distance from it is its size, which
 divides the space into rings.  A set so near a ring's border that a linked set
 may lie beyond it is copied into the next ring (the triangle inequality).
 Inside a ring the hash range is cut into a few more parts than two linked sets
-can differ in shingles, so linked sets agree on a whole part.  Sets that agree
-on a part form a region.
+can differ in shingles, so linked sets agree on several whole parts.  Sets that
+agree on a part form a region.  Since one common part is enough to meet, each
+set stays out of its most crowded regions, as many as linked sets have to spare.
+Passages that very many documents share therefore bring few of them together.
 
 Each region is then joined in turn.  Its most central set is the pivot, and all
 others are compared with it.  Only where a region still holds sets of different
@@ -22,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -57,48 +59,54 @@ def set_key(own: np.ndarray) -> int:
     return int(mix(np.array([own.sum(dtype=np.uint64)]) + PLACES[:1] * np.uint64(len(own))).view(np.int64)[0])
 
 
-def region_keys(own: np.ndarray, num: int, den: int) -> np.ndarray:
-    """Keys of the regions that a set belongs to.
+def region_keys(own: np.ndarray, num: int, den: int) -> tuple[np.ndarray, list[int]]:
+    """Keys of the regions that a set belongs to, and how many of each kind it can spare.
 
     Any two sets with ``den * both >= num * either`` share a key.  They differ in
     at most ``spread`` shingles, so of ``parts`` parts at least ``parts - spread``
     are equal.  A set with that many empty parts might agree on nothing else;
     such sets also meet by their smallest shingles, where linked sets must
-    share one (prefix filtering).
+    share one (prefix filtering).  The low bits of a key tell its kind: 0 and 1
+    for parts in rings of even and odd number, 2 for smallest shingles.
     """
-    n, keys = len(own), []
+    n, keys, spare = len(own), [], [0, 0, 0]
+    kind = lambda hashes, i: (hashes & ~np.uint64(3)) | np.uint64(i)
     ring = int(np.searchsorted(_RINGS, n, "right")) - 1
     for c in (ring, ring + 1):
         if c > ring and n * den < num * RINGS[c]:
             break
         spread = 2 * (RINGS[c + 1] - 1) * (den - num) // (den + num)
-        parts = spread + spread // 10 + 2
+        parts = spread + spread // 4 + 2
         # The hash range is cut into equal parts, so each part is a run of the sorted set.
         place = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         heads = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         sums = np.add.reduceat(own * PLACES[2], heads)
-        keys.append(mix(sums + (place[heads] + np.uint64(1)) * PLACES[3] + PLACES[4:5] * np.uint64(c + 1)))
-        if parts - len(heads) >= parts - spread:
-            keys.append(mix(own[:n - -(-n * num // den) + 1] + PLACES[5]))
-    return np.concatenate(keys)
+        keys.append(kind(mix(sums + (place[heads] + np.uint64(1)) * PLACES[3] + PLACES[4:5] * np.uint64(c + 1)), c % 2))
+        # At most `spread` of the filled parts differ, so linked sets agree on all others.
+        spare[c % 2] = max(0, len(heads) - spread - 1)
+        if len(heads) <= spread:
+            keys.append(kind(mix(own[:n - -(-n * num // den) + 1] + PLACES[5]), 2))
+    return np.concatenate(keys), spare
 
 
 def _map_sets(k: int, num: int, den: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, size, key, regions, done = batch.column(0), [], [], [], 0
+            ids, size, key, regions, spare, done = batch.column(0), [], [], [], [], 0
             held = 0
             for own in shingle_sets(batch.column(1), k):
                 size.append(len(own))
                 key.append(set_key(own) if len(own) else 0)
-                regions.append(region_keys(own, num, den).view(np.int64) if len(own) else np.empty(0, np.int64))
+                own_regions, own_spare = region_keys(own, num, den) if len(own) else (own, [0, 0, 0])
+                regions.append(own_regions.view(np.int64))
+                spare.append(own_spare)
                 held += len(regions[-1])
                 if held > 1 << 20 or done + len(size) == len(ids):
                     yield pa.RecordBatch.from_arrays(
                         [ids.slice(done, len(size)), pa.array(size, pa.int64()), pa.array(key, pa.int64()),
-                         pa.array(regions, pa.list_(pa.int64()))], ["doc_id", "n", "point", "regions"])
+                         pa.array(regions, pa.list_(pa.int64())), pa.array(spare, pa.list_(pa.int32()))], ["doc_id", "n", "point", "regions", "spare"])
                     done, held = done + len(size), 0
-                    size, key, regions = [], [], []
+                    size, key, regions, spare = [], [], [], []
     return run
 
 
@@ -152,35 +160,46 @@ def _shared_regions(points: DataFrame) -> DataFrame:
     """(point, region, shared) for the regions that hold different sets; ``shared`` counts all such regions of a point.
 
     Regions are matched in slices of their keys, so that only one slice is on its
-    way between executors at a time.  Close copies agree on many parts, which
-    gives many regions with the same members; one of them is kept.
+    way between executors at a time.  A set then leaves its most crowded regions,
+    as many as it can spare: of the regions that two linked sets have in common,
+    neither leaves the least crowded one.  Close copies agree on many parts,
+    which gives many regions with the same members; one of them is kept.
     """
     members = points.where("n > 0").select("point", F.explode("regions").alias("region"))
     slices = []
     for i in range(SLICES):
-        part = members.where(F.pmod("region", F.lit(SLICES)) == i)
+        part = members.where(F.pmod(F.shiftright("region", 2), F.lit(SLICES)) == i)
         # A region needs two different sets; copies of one set are one point.
-        several = (part.groupBy("region").agg(F.min("point").alias("least"), F.max("point").alias("most"))
-                   .where("least <> most").select("region"))
+        several = (part.groupBy("region").agg(F.min("point").alias("least"), F.max("point").alias("most"), F.count("*").alias("crowd"))
+                   .where("least <> most").select("region", "crowd"))
         slices.append(stage(part.join(several, "region").distinct(), "regions"))
-    regions = reduce(DataFrame.union, slices)
+    kind = F.col("region").bitwiseAND(F.lit(3))
+    most_crowded = Window.partitionBy("point", kind).orderBy(F.desc("crowd"), "region")
+    spare = points.groupBy("point").agg(F.first("spare").alias("spare"))
+    matched = reduce(DataFrame.union, slices).withColumn("nth", F.row_number().over(most_crowded))
+    regions = stage(matched.join(spare, "point").where(F.col("nth") > F.get("spare", kind.cast("int"))).select("point", "region"), "regions")
+    release(*slices)
     distinct = (regions.groupBy("region").agg(F.bit_xor("point").alias("who"), F.count("*").alias("many"))
-                .groupBy("who", "many").agg(F.min("region").alias("region"), F.count("*").alias("times")))
+                .where("many > 1").groupBy("who", "many").agg(F.min("region").alias("region"), F.count("*").alias("times")))
     kept = stage(regions.join(distinct.select("region", "times"), "region").select("region", "point", "times"), "regions")
-    release(*slices)
     shared = kept.groupBy("point").agg(F.sum("times").alias("shared"))
-    return stage(kept.drop("times").join(shared, "point"), "regions")
+    named = stage(kept.drop("times").join(shared, "point"), "regions")
+    release(regions, kept)
+    return named
 
 
-def _compare(sets: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
-    """(a, b, both, either): how much the shingle sets of each pair share, for all pairs of points that may be linked."""
+def _linked(sets: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
+    """Those of the ``pairs`` (a, b) of points whose shingle sets are linked."""
     def with_both(pairs: DataFrame, what: str) -> DataFrame:
         side = lambda c, s: sets.select(F.col("point").alias(c), F.col(what).alias(s))
         return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
 
     near = stage(with_both(pairs, "outline").mapInArrow(_maybe_linked(num, den), "a long, b long"), "near-sets")
     with settings(sets.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch="1000"):
-        return stage(with_both(near, "shingles").mapInArrow(_overlaps, "a long, b long, both long, either long"), "set-overlaps")
+        shared = with_both(near, "shingles").mapInArrow(_overlaps, "a long, b long, both long, either long")
+        links = stage(shared.where(F.col("both") * den >= F.col("either") * num).select("a", "b"), "set-links")
+    release(near)
+    return links
 
 
 def _open(regions: DataFrame, groups: DataFrame) -> DataFrame:
@@ -188,7 +207,9 @@ def _open(regions: DataFrame, groups: DataFrame) -> DataFrame:
     groups = groups.select(F.col("node").alias("point"), "component")
     named = stage(regions.join(groups, "point", "left").select("region", "point", F.coalesce("component", "point").alias("group")), "region-groups")
     several = named.groupBy("region").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("region")
-    return named.join(several, "region")
+    still = stage(named.join(several, "region"), "open-regions")
+    release(named)
+    return still
 
 
 def _to_pivots(regions: DataFrame) -> DataFrame:
@@ -210,25 +231,30 @@ def _remaining(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataF
     sets with many private shingles are too far apart, however alike the rest
     of them is.  One of two linked sets has few of them; the search starts there.
     """
-    open_sets = sets.join(members.select("point").distinct(), "point", "left_semi").select("point", "shingles")
+    open_sets = stage(sets.join(members.select("point").distinct(), "point", "left_semi").select("point", "shingles"), "open-sets")
     private = stage(open_sets.mapInArrow(_spread, "point long, shingle long")
                     .groupBy("shingle").agg(F.count("*").alias("in"), F.min("point").alias("point")).where("in = 1")
                     .groupBy("point").agg(F.count("*").alias("private")), "private-shingles")
     sizes = (open_sets.select("point", (F.length("shingles") / 8).alias("n")).join(private, "point", "left").fillna(0, ["private"])
              .select("point", "private", (F.col("n") - F.col("private")).alias("common"), "n"))
+    sizes = stage(sizes, "open-sizes")
+    release(open_sets, private)
     every = members.groupBy("point").agg(F.sort_array(F.collect_list("region")).alias("all"))  # at most a set's own parts
-    members = stage(members.join(sizes, "point").join(every, "point"), "open-regions")
+    sized = stage(members.join(sizes, "point").join(every, "point"), "open-members")
     most = (den - num) / num  # private shingles of both sets, as a share of what they have in common, at most
-    members = members.withColumn("few", F.col("private") * 2 <= F.col("common") * most)
+    members = sized.withColumn("few", F.col("private") * 2 <= F.col("common") * most)
     light = members.where("few")
     other = members.select("region", *[F.col(c).alias(f"o_{c}") for c in ("point", "group", "private", "common", "all", "n", "few")])
     common = F.least("common", "o_common")
-    return (light.join(other, (light["region"] == other["region"]) & (F.col("group") != F.col("o_group"))
+    pairs = (light.join(other, (light["region"] == other["region"]) & (F.col("group") != F.col("o_group"))
                        & (~F.col("o_few") | (F.col("point") < F.col("o_point")))
                        & (F.col("private") + F.col("o_private") <= common * most)
                        & (common * den >= (F.col("n") + F.col("o_n") - common) * num)
                        & (F.array_min(F.array_intersect("all", "o_all")) == light["region"]))  # each pair in one region only
-            .select(F.least("point", "o_point").alias("a"), F.greatest("point", "o_point").alias("b")).distinct())
+             .select(F.least("point", "o_point").alias("a"), F.greatest("point", "o_point").alias("b")).distinct())
+    found = stage(pairs, "set-pairs")
+    release(sizes, sized)
+    return found
 
 
 def linked_groups(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -242,7 +268,7 @@ def linked_groups(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100, do
     ignored.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    wide = stage(texts.mapInArrow(_map_sets(k, num, den), "doc_id long, n long, point long, regions array<long>"), "set-regions")
+    wide = stage(texts.mapInArrow(_map_sets(k, num, den), "doc_id long, n long, point long, regions array<long>, spare array<int>"), "set-regions")
     points = stage(wide.select("doc_id", "n", "point"), "set-points")
     regions = _shared_regions(wide)
     release(wide)
@@ -250,11 +276,13 @@ def linked_groups(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100, do
                .join(regions.select("point").distinct(), "point", "left_semi"))
     sets = stage(texts.join(holders, "doc_id").select("point", "text").mapInArrow(_full_sets(k), "point long, shingles binary, outline binary"), "shingle-sets")
 
-    linked = lambda pairs: _compare(sets, pairs, num, den).where(F.col("both") * den >= F.col("either") * num).select("a", "b")
-    links = linked(_to_pivots(regions))
-    rest = _remaining(_open(regions, components(links)), sets, num, den)
-    groups = components(links.union(linked(stage(rest, "set-pairs"))))
-    release(regions, sets)
+    links = _linked(sets, _to_pivots(regions), num, den)
+    still_open = _open(regions, components(links))
+    rest = _remaining(still_open, sets, num, den)
+    release(regions, still_open)
+    more = _linked(sets, rest, num, den)
+    groups = components(links.union(more))
+    release(sets, rest, links, more)
 
     named = points.select("doc_id", "n", "point").join(groups.withColumnsRenamed({"node": "point"}), "point", "left").withColumn(
         "group", F.when(F.col("n") > 0, F.coalesce("component", "point")))
