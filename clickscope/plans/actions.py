@@ -75,10 +75,11 @@ def clean_user_visit_action(spark: SparkSession, root: str, out_dir: str | None
     """
     out = (out_dir or output_root(spark)).rstrip("/")
     typed = type_actions(_actions(spark, root))
-    clean_rows(typed).write.mode("overwrite").partitionBy("date").parquet(f"{out}/user_visit_action_typed")
+    clean = clean_rows(typed)
+    clean.write.mode("overwrite").partitionBy("date").parquet(f"{out}/user_visit_action_typed")
     quarantine_rows(typed).write.mode("overwrite").parquet(f"{out}/user_visit_action_quarantine")
-    back = spark.read.parquet(f"{out}/user_visit_action_typed")
-    return back.select(F.col("date").cast("date"), *[c for c in CLEAN_COLUMNS if c != "date"])
+    # A log without a readable row leaves an empty folder, so the columns are declared, not inferred.
+    return spark.read.schema(clean.schema).parquet(f"{out}/user_visit_action_typed").select(*CLEAN_COLUMNS)
 
 
 def distinct_actions(spark: SparkSession, root: str) -> DataFrame:

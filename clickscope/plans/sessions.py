@@ -8,6 +8,8 @@ a DataFrame transformation; only the one task row is read on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -146,7 +148,7 @@ def sample_quotas(kept: DataFrame, n: int) -> DataFrame:
     return with_days.select("date", "hour", "hour_count", "day_count", quota.alias("quota"))
 
 
-def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int, salts: int = 16,
+def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int | str, salts: int = 16,
                       most: int | None = None) -> DataFrame:
     """Exactly ``quota`` sessions per start hour, uniformly, without replacement.
 
@@ -158,16 +160,18 @@ def stratified_sample(kept: DataFrame, quotas: DataFrame, seed: int, salts: int
     ``salts * quota`` rows.  Quotas are one row per hour, a bounded broadcast.
     ``most``, an upper bound on every quota (the sample size), lets Spark cut
     each salt bucket and hour to that many rows in the map tasks, before
-    each shuffle.
+    each shuffle.  ``seed`` may name a column of ``kept``; each of its values
+    is then a draw of its own.
     """
+    draws = [seed] if isinstance(seed, str) else []
     keyed = kept.where(F.col("start_time").isNotNull()).withColumns({
         "date": F.to_date("start_time"), "hour": F.hour("start_time"),
-        "__r": F.md5(F.concat(F.lit(f"{seed}:"), F.col("session_id"))),
+        "__r": F.md5(F.concat((F.col(seed) if draws else F.lit(seed)).cast("string"), F.lit(":"), F.col("session_id"))),
         "__salt": F.pmod(F.xxhash64("session_id"), F.lit(salts)),
     })
     order = ["__r", "session_id"]
-    w_salt = Window.partitionBy("date", "hour", "__salt").orderBy(*order)
-    w_hour = Window.partitionBy("date", "hour").orderBy(*order)
+    w_salt = Window.partitionBy(*draws, "date", "hour", "__salt").orderBy(*order)
+    w_hour = Window.partitionBy(*draws, "date", "hour").orderBy(*order)
     quota = F.broadcast(quotas.select("date", "hour", "quota").where(F.col("quota") > 0))
     cut = F.col("__rn") <= F.col("quota")
     if most is not None:
@@ -315,6 +319,28 @@ def session_sample_details(spark: SparkSession, root: str, task_id: int = DEFAUL
     return _written(spark, rows, out_dir, "session_detail", task_id)
 
 
+def session_sample_details_by_seed(spark: SparkSession, root: str, seeds: Sequence[int] = tuple(range(1, 21)), task_id: int = DEFAULT_SESSION_TASK,
+                                   n: int = DEFAULT_SAMPLE_SIZE, out_dir: str | None = None) -> DataFrame:
+    """In-range actions of the sessions that each of several seeds draws.
+
+    All draws are made in one pass over the kept sessions and equal those made
+    one by one.  The table ``session_draw_counts`` tells for every kept session
+    how many seeds drew it, 0 included, to check that the draws are even.
+    """
+    p = load_task(spark, root, task_id)
+    actions = _actions(spark, root)
+    kept = Materialized(cohort_sessions(actions, read_table(spark, root, "user_info"), p).select("session_id", "start_time"), f"task-{task_id}-kept")
+    wanted = F.explode(F.array([F.lit(int(s)) for s in sorted(set(seeds))]).cast("array<bigint>"))
+    drawn = Materialized(stratified_sample(kept.df.withColumn("seed", wanted), sample_quotas(kept.df, n), "seed", most=n)
+                         .select("seed", "session_id"), f"task-{task_id}-draws")
+    counts = kept.df.join(drawn.df.groupBy("session_id").agg(F.count("*").alias("draws")), "session_id", "left")
+    _written(spark, counts.select(F.lit(task_id).cast("bigint").alias("task_id"), "session_id", F.coalesce("draws", F.lit(0)).alias("draws")),
+             out_dir, "session_draw_counts", task_id)
+    kept.release()
+    return (range_actions(actions, p.start_date, p.end_date).join(drawn.df, "session_id")
+            .select("seed", F.lit(task_id).cast("bigint").alias("task_id"), *DETAIL_COLUMNS))
+
+
 def top10_category(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
                    out_dir: str | None = None) -> DataFrame:
     """Top ten categories of a task's kept sessions, written to ``top10_category``."""

@@ -7,10 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from clickscope.functions.records import first_json_field, is_json_object
-from clickscope.plans import actions, corpus, pageflow, products, site
+from clickscope.plans import actions, corpus, pageflow, people, products, site
 from clickscope.streaming import ad_clicks, site as site_streams
 
-from .conftest import NEWS_DDL, TASK_DDL, data_dir, task
+from .conftest import ACTION_DDL, NEWS_DDL, TASK_DDL, USER_DDL, action, data_dir, task
 
 
 def test_only_whole_json_objects_are_read(spark):
@@ -73,3 +73,22 @@ def test_a_rewritten_table_gives_only_its_own_views(spark, scratch):
         rows = [("2024-03-01", 1709251200000 + i, 1, 7, "a", "view") for i in range(n)]
         spark.createDataFrame(rows, NEWS_DDL).coalesce(1).write.mode("overwrite").parquet(f"{path}/news_access.parquet")
         assert site_streams.stream_page_views(spark, path).agg(F.sum("pv")).first()[0] == n
+
+
+def test_cogroup_keeps_null_names_and_meets_null_ids(spark, tables):
+    user = lambda i, name: (i, name, "n", 20, "P", "C", "male")
+    root = tables(user_info=([user(1, "b"), user(1, None), user(1, "a"), user(None, "x")], USER_DDL),
+                  user_blocklist=([(None, True), (1, None), (2, False)], "user_id bigint, blocked boolean"))
+    blocks = spark.read.parquet(f"{root}/user_blocklist.parquet").selectExpr("*", "timestamp'2024-03-01' as updated_at")
+    blocks.write.parquet(f"{root}/dated/user_blocklist.parquet")
+    spark.read.parquet(f"{root}/user_info.parquet").write.parquet(f"{root}/dated/user_info.parquet")
+    got = {r["user_id"]: (r["usernames"], r["decisions"]) for r in people.user_cogroup(spark, f"{root}/dated").collect()}
+    assert got == {1: (["a", "b", None], [None]), 2: ([], [False]), None: (["x"], [True])}
+
+
+def test_a_log_without_readable_rows_is_typed(spark, tables):
+    for name, rows in (("none", []), ("unreadable", [action("s", "soon"), action("s", None)])):
+        root = tables(user_visit_action=(rows, ACTION_DDL))
+        typed = actions.clean_user_visit_action(spark, root, out_dir=f"{root}/{name}")
+        assert typed.count() == 0 and typed.schema["date"].dataType.typeName() == "date"
+        assert spark.read.parquet(f"{root}/{name}/user_visit_action_quarantine").count() == len(rows)

@@ -203,3 +203,21 @@ def test_rerun_with_an_empty_result_clears_the_task_rows(spark, tables, scratch)
                    user_info=users, analysis_task=([task(1, "{}")], TASK_DDL))
     assert sessions.top10_category(spark, later, 1, out_dir=out).count() == 0
     assert spark.read.parquet(f"{out}/top10_category").where("task_id = 2").count() == 1
+
+
+def test_many_seeds_draw_as_each_alone(spark, tables):
+    rows = [action(f"s{i}", f"2024-03-0{1 + i % 2} {i % 3}:00:0{j}") for i in range(60) for j in range(1 + i % 2)]
+    root = tables(user_visit_action=(rows, ACTION_DDL), user_info=_users((1, "a", "a", 20, "P", "C", "male")), analysis_task=([task(1, "{}")], TASK_DDL))
+    seeds = [5, 3, 5, *range(100, 140)]
+    many = sessions.session_sample_details_by_seed(spark, root, seeds, 1, n=20, out_dir=f"{root}/out").collect()
+    assert {r["seed"] for r in many} == set(seeds)
+    for seed in (3, 5):
+        alone = sessions.session_sample_details(spark, root, 1, n=20, seed=seed, out_dir=f"{root}/{seed}")
+        same = [[r[c] for c in alone.columns] for r in many if r["seed"] == seed]
+        assert sorted(map(str, map(list, alone.collect()))) == sorted(map(str, same))
+    draws = {r["session_id"]: r["draws"] for r in spark.read.parquet(f"{root}/out/session_draw_counts").collect()}
+    quotas = {(str(r["date"]), r["hour"]): r["quota"] / r["hour_count"] for r in sessions.session_sample_quotas(spark, root, 1, n=20).collect()}
+    assert len(draws) == 60
+    for i in range(60):
+        expected = quotas[f"2024-03-0{1 + i % 2}", i % 3] * len(set(seeds))
+        assert abs(draws[f"s{i}"] - expected) < 5 * (expected + 1) ** 0.5
