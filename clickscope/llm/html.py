@@ -21,10 +21,11 @@ from ..sources.tables import read_table
 
 #: Elements that stay inside the block around them.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s "
-                   "samp small span strike strong sub sup time tt u var wbr".split())
+                   "samp small span strike strong sub sup time tt u var wbr "
+                   "math semantics mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as page text.
-HIDDEN = frozenset("head script style noscript template title svg math object iframe canvas audio video select option "
+HIDDEN = frozenset("head script style noscript template title svg annotation object iframe canvas audio video select option "
                    "textarea button datalist".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
 CONTENT = frozenset("article main".split())
@@ -35,7 +36,38 @@ BOILERPLATE_NAMES = re.compile(
     r"related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])")
 CONTENT_NAMES = re.compile(r"(?:^|[^a-z])(?:article|articlebody|main|post|story|entry)(?:$|[^a-z])")
 
+#: Names that also tell how a page is laid out; an element named so may hold the article as well.
+LAYOUT_NAMES = re.compile(r"(?:^|[^a-z])(?:ads?|banner|cookies?|menu|modal|nav|navbar|navigation|sidebar|toolbar|widget)(?:$|[^a-z])")
+#: Words that make a name tell a state, such as "no-comments", and not what the element is.
+STATE_WORDS = frozenset("no not has have with without is enabled disabled on off open opened closed active allowed hidden visible layout".split())
+#: Elements whose id is often the target of a link to a heading; few names count there once the article has begun.
+ANCHORS = frozenset("section h1 h2 h3 h4 h5 h6 p li dt dd table figure".split())
+ANCHOR_ROLES = re.compile(r"comments?|replies|respond|disqus|related|recommended|newsletter|sidebar")
+
 _SURE = 24.0
+#: Inside an element of a layout name, and inside an article in there.
+_LAYOUT, _DOUBT = -20.0, -16.0
+
+
+def role_of(tag: str, attrs: list[tuple[str, str | None]], inside: float) -> float:
+    """What an element's tag and names say about it: above 0 for content, below for boilerplate, 0 for nothing.
+
+    ``inside`` is what holds around it.  A name that speaks for content and one
+    that speaks against it cancel out.
+    """
+    if tag in BOILERPLATE or tag == "header" and inside <= 0:
+        return -_SURE
+    names = []
+    for key, value in attrs if tag not in ("html", "body") else ():
+        if key in ("class", "role", "id") and value:
+            value = value.lower()
+            if key != "id" or inside <= 0 or tag not in ANCHORS or ANCHOR_ROLES.fullmatch(value):
+                names += [n for n in value.split() if STATE_WORDS.isdisjoint(re.split(r"[^a-z]+", n))]
+    against = [n for n in names if BOILERPLATE_NAMES.search(n)]
+    speaks_for = any(CONTENT_NAMES.search(n) for n in names if n not in against)
+    if against and not speaks_for:
+        return _LAYOUT if all(LAYOUT_NAMES.search(n) for n in against) else -_SURE
+    return _SURE if tag in CONTENT or speaks_for and not against else 0.0
 
 
 class Blocks(HTMLParser):
@@ -69,12 +101,11 @@ class Blocks(HTMLParser):
             return
         _, hidden, evidence, container = self.stack[-1] if self.stack else ("", False, 0.0, 0)
         if tag not in INLINE:
-            names = " ".join(str(v) for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            inside = evidence > 0
-            if tag in BOILERPLATE or tag == "header" and not inside or names and BOILERPLATE_NAMES.search(names):
-                evidence = -_SURE
-            elif evidence >= 0 and (tag in CONTENT or names and CONTENT_NAMES.search(names)):
-                evidence = _SURE
+            role = role_of(tag, attrs, evidence)
+            if role < 0 and evidence != -_SURE or role > 0 and evidence >= 0:
+                evidence = role
+            elif role > 0 and evidence == _LAYOUT and tag in CONTENT:
+                evidence = _DOUBT
             if tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"):
                 self.containers += 1
                 container = self.containers
@@ -185,6 +216,8 @@ def main_text(page: str | None) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
+    # An article inside an element of a layout name counts if the page has no other.
+    doubt = -_SURE if any(evidence > 0 for _, evidence, _, _ in blocks) else _SURE
     edges, last = [], {}
     for i, (_, _, container, _) in enumerate(blocks):
         if i:
@@ -192,7 +225,7 @@ def main_text(page: str | None) -> str:
         if last.get(container, i - 1) != i - 1:
             edges.append((last[container], i, 0.6))
         last[container] = i
-    content = cut([leaning(text, evidence, linked) for text, evidence, _, linked in blocks], edges)
+    content = cut([leaning(text, doubt if evidence == _DOUBT else evidence, linked) for text, evidence, _, linked in blocks], edges)
     return "\n".join(b[0] for b, keep in zip(blocks, content) if keep)
 
 

@@ -41,6 +41,23 @@ def test_main_text_of_pages():
     assert main_text("<article>" + "<p>A sentence of the long page.</p>" * 20_000 + "</article>").count("\n") == 19_999
 
 
+@pytest.mark.parametrize("open_, close", [
+    ('<body class="single right-sidebar"><article>', "</article>"), ('<div class="post no-comments">', "</div>"),
+    ('<article class="post share-enabled">', "</article>"), ('<div id="page" class="left-sidebar"><main>', "</main></div>"),
+    ('<article><section id="search">', "</section></article>"), ('<div class="main sidebar-right">', "</div>")])
+def test_names_of_state_and_layout_do_not_hide_an_article(open_, close):
+    text = "The first paragraph tells what the page is about.\nThe second one goes on for a few more words."
+    around = '<nav><a href="/">Home</a></nav><div class="sidebar"><p>Other stories that we think you may like to read.</p></div>'
+    comments = '<section id="comments"><article class="comment"><p>I have read this and I fully agree with it.</p></article></section>'
+    body = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    assert main_text(f"{open_}{body}{close}{around}{comments}") == text
+
+
+def test_formulas_stay_in_their_sentence():
+    page = "<article><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds for all of them.</p></article>"
+    assert main_text(page) == "Here x=2 holds for all of them."
+
+
 def test_boilerplate_lines_go_by_site(spark):
     rows = [("a", f"own {i}\nshared\n\nend {i}") for i in range(8)] + [("b", f"shared\ntext {i}") for i in range(2)] + [
         (None, None), (None, ""), ("a", "shared"), ("a", "own 1\nown 1\nown 1")]
