@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -184,43 +185,40 @@ def _compare(least: float):
     return run
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row: who has a cosine of at least ``least`` with whom.
-
-    ``n_links`` counts the other vectors linked directly, ``component_id`` is
-    the smallest id reachable by links, and ``kept`` marks that vector.
-    Vectors that are null, zero, hold null or non-finite components, or have
-    another length than most vectors, link with nothing.  Equal vectors are
-    compared once.  Rows without an id are left out; rows that repeat an id
-    count as separate vectors of one component.
-    """
-    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("v")).where("vec_id is not null")
-    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.withColumn("v", F.when(finite & F.exists("v", lambda x: x != 0), F.col("v")))
-    size = rows.where("v is not null").groupBy(F.size("v").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-
-    def single(some: DataFrame) -> DataFrame:
-        return some.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-
-    if size is None:
-        return single(rows)
-    dims = size["dims"]
-    usable = F.coalesce(F.size("v") == dims, F.lit(False))
-    copies = stage(rows.where(usable).groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")), "vectors")
+def _near_of_one_length(rows: DataFrame, dims: int, least: float) -> DataFrame:
+    """The result of ``near_vectors`` for usable vectors of ``dims`` components."""
+    copies = stage(rows.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")), "vectors")
     epsilon = math.sqrt(max(0.0, 2 - 2 * least)) + 1e-9
     blocks = _blocks(copies, principal_axes(copies, dims), epsilon)
     pairs = near_intervals(blocks.select("block", "low", "high"), epsilon)
     side = lambda s: blocks.select(F.col("block").alias(f"block_{s}"), F.col("ids").alias(f"ids_{s}"), F.col("weights").alias(f"weights_{s}"), F.col("v").alias(f"v_{s}"))
     wide = (pairs.join(side("a"), "block_a").join(side("b"), "block_b")
             .select("block_a", "block_b", "ids_a", "weights_a", "v_a", "ids_b", "weights_b", "v_b"))
-    with settings(vectors.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch="16"):
+    with settings(rows.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch="16"):
         found = stage(wide.mapInArrow(_compare(least), "id long, other long, links long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found, "id", "other").withColumnsRenamed({"node": "id"})
     merged = copies.join(counts, "id", "left").join(groups, "id", "left").select(
         "v", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    linked = rows.where(usable).join(merged, "v").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-    return linked.union(single(rows.where(~usable)))
+    return rows.join(merged, "v").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.95, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row: who has a cosine of at least ``least`` with whom.
+
+    ``n_links`` counts the other vectors linked directly, ``component_id`` is
+    the smallest id reachable by links, and ``kept`` marks that vector.  Only
+    vectors of the same length can be linked; each length is joined by itself.
+    Vectors that are null, zero, or hold null or non-finite components link with
+    nothing, and neither do rows without an id.  Equal vectors are compared
+    once.  Rows that repeat an id count as separate vectors of one component.
+    """
+    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"))
+    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = rows.withColumn("v", F.when(F.col("vec_id").isNotNull() & finite & F.exists("v", lambda x: x != 0), F.col("v")))
+    alone = rows.where("v is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    lengths = sorted(r[0] for r in rows.where("v is not null").select(F.size("v")).distinct().collect())
+    return reduce(DataFrame.union, [_near_of_one_length(rows.where(F.size("v") == n), n, least) for n in lengths], alone)
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -21,8 +21,8 @@ from .staging import stage
 
 #: Words in a window, and from one window's start to the next one's.
 WINDOW, STEP = 64, 32
-#: Labelled texts of each class to learn from, and windows of each to look at.
-TEXTS_PER_CLASS, WINDOWS_PER_TEXT = 1500, 40
+#: Labelled texts of each class to learn from, and bytes of them in total; only whole texts are taken.
+TEXTS_PER_CLASS, BYTES_PER_CLASS = 1500, 10_000_000
 #: A word or piece must be in this many training texts to count; others are unknown (0).
 LEAST_TEXTS = 5
 
@@ -218,18 +218,11 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word inputs of labelled texts; of a very long one, evenly spaced windows."""
+    """Word inputs of labelled texts."""
     for batch in batches:
         for a, b, buf, offsets in text_chunks(batch.column(1)):
             inputs, first = word_inputs(buf, offsets)
-            out = []
-            for i in range(b - a):
-                own = inputs[:, first[i]:first[i + 1]]
-                runs = own.shape[1] // WINDOW
-                if runs > WINDOWS_PER_TEXT:
-                    pick = np.linspace(0, runs - 1, WINDOWS_PER_TEXT).astype(int)
-                    own = own[:, :runs * WINDOW].reshape(INPUTS, runs, WINDOW)[:, pick].reshape(INPUTS, -1)
-                out.append(np.ascontiguousarray(own).tobytes())
+            out = [np.ascontiguousarray(inputs[:, x:y]).tobytes() for x, y in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(out, pa.binary())], ["toxic", "inputs"])
 
 
@@ -238,8 +231,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """(doc_id, score) for every row of ``docs``; the score is the probability of label 1.
 
     ``labels`` (doc_id, toxic 0/1) holds the rows to learn from; at most
-    ``per_class`` of each class, chosen by a hash of the id, are used.  Only the
-    text is an input.  Null and empty texts score as a text without any toxic
+    ``per_class`` of each class, chosen by a hash of the id, are used, and fewer
+    if they hold more than ``BYTES_PER_CLASS`` bytes.  They are learned from as a
+    whole.  Only the text is an input.  Null and empty texts score as a text without any toxic
     window.  Without labels of both classes every score is the share of 1s (0
     if there are none).  Other columns are ignored.
     """
@@ -248,7 +242,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     sample = known.where("toxic = 1").orderBy(pick, "_l").limit(per_class).union(known.where("toxic = 0").orderBy(pick, "_l").limit(per_class))
     sample = stage(sample, "toxic-labels")
     rows = docs.select(F.col(doc_id).alias("_d"), F.col(text).alias("text"))
-    chosen = rows.join(F.broadcast(sample), F.col("_d") == F.col("_l")).select("toxic", "text")
+    chosen = rows.join(F.broadcast(sample), F.col("_d") == F.col("_l")).where(F.octet_length("text") <= BYTES_PER_CLASS)
+    total = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(pick, "_l", "text"))
+    chosen = chosen.withColumn("total", total).where(F.col("total") <= BYTES_PER_CLASS).select("toxic", "text")
     texts = [(r["toxic"], np.frombuffer(r["inputs"], np.int32).reshape(INPUTS, -1))
              for r in stage(chosen.mapInArrow(_encode, "toxic int, inputs binary"), "toxic-inputs").orderBy("toxic", "inputs").collect()]
     kinds = {y for y, _ in texts}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +174,13 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(docs, labels.limit(0)).agg(F.max("score")).first()[0] == 0
 
 
+def test_long_texts_are_learned_from_as_a_whole():
+    text = "word " * 9_999 + "vilething"
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 0]), pa.array([text, None])], ["toxic", "text"])
+    inputs = [np.frombuffer(x, np.int32).reshape(toxicity.INPUTS, -1) for out in toxicity._encode(iter([batch])) for x in out.column(1).to_pylist()]
+    assert [x.shape[1] for x in inputs] == [10_000, 0] and inputs[0][0, -1] != inputs[0][0, -2]
+
+
 def test_network_gradients_match_differences():
     rng = np.random.default_rng(0)
     known = [np.concatenate([[0], np.arange(1, 9)]) for _ in range(toxicity.INPUTS)]

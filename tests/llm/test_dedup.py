@@ -79,6 +79,12 @@ def test_near_vectors_match_brute_force(spark):
     assert all((got[1000 + i]["n_links"], got[1000 + i]["kept"]) == (0, True) for i in range(len(odd)))
 
 
+def test_vectors_of_every_length_are_joined(spark):
+    rows = [(5, [1.0, 0.0]), (3, [2.0, 0.01]), (1, [0.0, 1.0]), (7, [1.0, 2.0, 3.0]), (8, [1.0, 2.0, 3.0]), (9, [1.0, 2.0, 3.1]), (None, [1.0, 0.0])]
+    got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {tuple(r)[:3] for r in got} == {(5, 1, 3), (3, 1, 3), (1, 0, 1), (7, 2, 7), (8, 2, 7), (9, 2, 7), (None, 0, None)} and len(got) == len(rows)
+
+
 def test_benchmark_items_are_found_and_clean_texts_left(spark):
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
