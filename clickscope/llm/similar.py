@@ -10,11 +10,12 @@ set stays out of its most crowded regions, as many as linked sets have to spare.
 Passages that very many documents share therefore bring few of them together.
 
 Each region is then joined in turn.  Its most central set is the pivot, and all
-others are compared with it.  Only where a region still holds sets of different
-groups are more pairs compared, and only those that can be near enough given
-the shingles that each set shares with no other.  A region of thousands of
-near copies therefore costs about one comparison for each, not one for each
-pair, and no link between groups is missed.
+others are compared with it.  Where a region still holds sets of different
+groups, each set is described by how it differs from the pivot.  Two sets that
+are both far from the pivot and near each other must differ from it in the same
+shingles, so only sets that share such differences, and enough of them, are
+compared.  A region of thousands of near copies therefore costs about one
+comparison for each, not one for each pair, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -149,11 +150,15 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "both", "either"])
 
 
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle that only one of a set and its pivot holds, with the number of them and the set's size."""
     for batch in batches:
-        for i, x in enumerate(batch.column(1)):
-            own = np.frombuffer(x.as_buffer(), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), batch.column(0)[i].as_py())), pa.array(own)], ["point", "shingle"])
+        for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            apart = np.setxor1d(x, y, assume_unique=True).view(np.int64)
+            every = lambda value: pa.array(np.full(len(apart), value, np.int64))
+            yield pa.RecordBatch.from_arrays([every(batch.column("b")[i].as_py()), every(batch.column("a")[i].as_py()), every(len(x)), every(len(apart)), pa.array(apart)],
+                                             ["pivot", "point", "n", "apart", "shingle"])
 
 
 def _shared_regions(points: DataFrame) -> DataFrame:
@@ -188,15 +193,17 @@ def _shared_regions(points: DataFrame) -> DataFrame:
     return named
 
 
+def _with_both(sets: DataFrame, pairs: DataFrame, what: str) -> DataFrame:
+    """Pairs (a, b) of points with a column of both sets, as x and y."""
+    side = lambda c, s: sets.select(F.col("point").alias(c), F.col(what).alias(s))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+
+
 def _linked(sets: DataFrame, pairs: DataFrame, num: int, den: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) of points whose shingle sets are linked."""
-    def with_both(pairs: DataFrame, what: str) -> DataFrame:
-        side = lambda c, s: sets.select(F.col("point").alias(c), F.col(what).alias(s))
-        return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
-
-    near = stage(with_both(pairs, "outline").mapInArrow(_maybe_linked(num, den), "a long, b long"), "near-sets")
+    near = stage(_with_both(sets, pairs, "outline").mapInArrow(_maybe_linked(num, den), "a long, b long"), "near-sets")
     with settings(sets.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch="1000"):
-        shared = with_both(near, "shingles").mapInArrow(_overlaps, "a long, b long, both long, either long")
+        shared = _with_both(sets, near, "shingles").mapInArrow(_overlaps, "a long, b long, both long, either long")
         links = stage(shared.where(F.col("both") * den >= F.col("either") * num).select("a", "b"), "set-links")
     release(near)
     return links
@@ -212,48 +219,53 @@ def _open(regions: DataFrame, groups: DataFrame) -> DataFrame:
     return still
 
 
-def _to_pivots(regions: DataFrame) -> DataFrame:
-    """Pairs of each region's pivot with the region's other sets.
+def _pivots(regions: DataFrame) -> DataFrame:
+    """(region, pivot): the set that shares most regions with others, which is the most central one of a family of copies."""
+    return (regions.groupBy("region").agg(F.max(F.struct("shared", "point")).alias("best"))
+            .select("region", F.col("best.point").alias("pivot")))
 
-    The pivot is the set that shares most regions with others, which is the
-    most central one of a family of copies.
-    """
-    pivots = (regions.groupBy("region").agg(F.max(F.struct("shared", "point")).alias("best"))
-              .select("region", F.col("best.point").alias("pivot")))
+
+def _to_pivots(regions: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Pairs of each region's pivot with the region's other sets."""
     return (regions.join(pivots, "region").where("point <> pivot")
             .select(F.least("pivot", "point").alias("a"), F.greatest("pivot", "point").alias("b")).distinct())
 
 
-def _remaining(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Pairs of sets that share a region, are in different groups and may still be linked.
+def _remaining(members: DataFrame, pivots: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs of sets that share a pivot, are in different groups and may still be linked.
 
-    A shingle that no other open set holds counts against every partner, so two
-    sets with many private shingles are too far apart, however alike the rest
-    of them is.  One of two linked sets has few of them; the search starts there.
+    Sets that differ from the pivot in ``p`` and ``q`` shingles, ``c`` of them the
+    same, differ from each other in ``p + q - 2c``.  If they could be linked with
+    ``c = 0``, both would be linked with the pivot and be in its group.  All other
+    linked pairs share differences.  Each set's differences are put in order, the
+    rarest first: a pair's first common one then tells how many more can follow.
+    Sets of the pivot's own group are compared with outsiders only.
     """
-    open_sets = stage(sets.join(members.select("point").distinct(), "point", "left_semi").select("point", "shingles"), "open-sets")
-    private = stage(open_sets.mapInArrow(_spread, "point long, shingle long")
-                    .groupBy("shingle").agg(F.count("*").alias("in"), F.min("point").alias("point")).where("in = 1")
-                    .groupBy("point").agg(F.count("*").alias("private")), "private-shingles")
-    sizes = (open_sets.select("point", (F.length("shingles") / 8).alias("n")).join(private, "point", "left").fillna(0, ["private"])
-             .select("point", "private", (F.col("n") - F.col("private")).alias("common"), "n"))
-    sizes = stage(sizes, "open-sizes")
-    release(open_sets, private)
-    every = members.groupBy("point").agg(F.sort_array(F.collect_list("region")).alias("all"))  # at most a set's own parts
-    sized = stage(members.join(sizes, "point").join(every, "point"), "open-members")
-    most = (den - num) / num  # private shingles of both sets, as a share of what they have in common, at most
-    members = sized.withColumn("few", F.col("private") * 2 <= F.col("common") * most)
-    light = members.where("few")
-    other = members.select("region", *[F.col(c).alias(f"o_{c}") for c in ("point", "group", "private", "common", "all", "n", "few")])
-    common = F.least("common", "o_common")
-    pairs = (light.join(other, (light["region"] == other["region"]) & (F.col("group") != F.col("o_group"))
-                       & (~F.col("o_few") | (F.col("point") < F.col("o_point")))
-                       & (F.col("private") + F.col("o_private") <= common * most)
-                       & (common * den >= (F.col("n") + F.col("o_n") - common) * num)
-                       & (F.array_min(F.array_intersect("all", "o_all")) == light["region"]))  # each pair in one region only
+    named = members.join(pivots, "region").select("pivot", "point", "group").distinct()
+    home = named.where("point = pivot").select("pivot", F.col("group").alias("home"))
+    named = stage(named.where("point <> pivot").join(home, "pivot").select("pivot", "point", "group", (F.col("group") == F.col("home")).alias("inside")), "pivot-groups")
+    with settings(sets.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch="1000"):
+        apart = stage(_with_both(sets, named.select(F.col("point").alias("a"), F.col("pivot").alias("b")), "shingles")
+                      .mapInArrow(_differences, "pivot long, point long, n long, apart long, shingle long"), "set-differences")
+    # A difference that no other set has can't be a common one, but it comes before all that can.
+    held = apart.groupBy("pivot", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    own = Window.partitionBy("pivot", "point")
+    place = F.col("apart") - F.count("*").over(own) + F.row_number().over(own.orderBy("held", "shingle"))
+    ordered = (apart.join(held, ["pivot", "shingle"]).withColumn("place", place)
+               .where((F.col("place") - 1) * num <= F.col("n") * (den - num))  # linked sets meet within so many places
+               .withColumn("after", F.col("apart") - F.col("place")).drop("held", "place"))
+    ordered = stage(ordered.join(named, ["pivot", "point"]), "ordered-differences")
+    release(apart)
+    other = ordered.select("pivot", "shingle", *[F.col(c).alias(f"o_{c}") for c in ("point", "group", "inside", "n", "apart", "after")])
+    most_common = F.least("after", "o_after") + 1
+    both = F.col("n") + F.col("o_n")
+    pairs = (ordered.where("not inside").join(other, ["pivot", "shingle"])
+             .where((F.col("group") != F.col("o_group")) & (F.col("o_inside") | (F.col("point") < F.col("o_point")))
+                    & (F.least("n", "o_n") * den >= F.greatest("n", "o_n") * num)
+                    & ((F.col("apart") + F.col("o_apart") - 2 * most_common) * (den + num) <= both * (den - num)))
              .select(F.least("point", "o_point").alias("a"), F.greatest("point", "o_point").alias("b")).distinct())
     found = stage(pairs, "set-pairs")
-    release(sizes, sized)
+    release(named, ordered)
     return found
 
 
@@ -276,10 +288,11 @@ def linked_groups(docs: DataFrame, k: int = 5, num: int = 80, den: int = 100, do
                .join(regions.select("point").distinct(), "point", "left_semi"))
     sets = stage(texts.join(holders, "doc_id").select("point", "text").mapInArrow(_full_sets(k), "point long, shingles binary, outline binary"), "shingle-sets")
 
-    links = _linked(sets, _to_pivots(regions), num, den)
+    pivots = stage(_pivots(regions), "region-pivots")
+    links = _linked(sets, _to_pivots(regions, pivots), num, den)
     still_open = _open(regions, components(links))
-    rest = _remaining(still_open, sets, num, den)
-    release(regions, still_open)
+    rest = _remaining(still_open, pivots, sets, num, den)
+    release(regions, pivots, still_open)
     more = _linked(sets, rest, num, den)
     groups = components(links.union(more))
     release(sets, rest, links, more)
