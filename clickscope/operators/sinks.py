@@ -1,24 +1,18 @@
-"""Result tables with keyed write semantics on plain Parquet folders.
-
-Streaming sinks are versioned by micro-batch id: each batch writes its rows
-to ``<table>/versions/batch_id=<id>`` with dynamic partition overwrite, so a
-batch delivered twice rewrites the same folder and changes nothing.  Readers
-resolve the current content from the versions: the sum for accumulating
-tables, the latest version per key for upserted tables, the latest batch per
-group for group-replaced tables.  A batch reads only versions from batches
-before it, so a retried batch sees exactly what its first attempt saw, and
-periodic snapshots keep the versions a reader combines few.
-Batch jobs replace their task's partition the same way.
+"""Writers whose repetition changes nothing.
+
+A stream writes the rows of each micro-batch to their own partition of a
+Parquet table, ``batch_id=<id>``.  A batch that is delivered twice overwrites
+its partition with the same rows.  Batch jobs replace their task's partition
+the same way.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,156 +32,24 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
        .parquet(path))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Store ``df`` as version ``batch_id`` of the table at ``path``.
-
-    ``partition_by`` adds folders below the batch (for example by date) so
-    readers that need only some values prune the rest.
-    """
-    write_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), path,
-                     ["batch_id", *partition_by])
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store ``df`` as the rows that micro-batch ``batch_id`` adds to the table at ``path``."""
+    write_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), path, ["batch_id"])
 
 
-def batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the ``batch_id=<id>`` folders under ``path`` (one directory listing)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(p) or []
-    out = []
-    for st in found:
-        name = st.getPath().getName()
-        try:
-            out.append(int(name.split("=", 1)[1]))
-        except ValueError:
-            continue
-    return sorted(out)
-
-
-def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None,
-                 only: int | None = None, after: int | None = None, where: Column | None = None) -> DataFrame:
-    """Stored versions (with ``batch_id``): all, or those in a range of batches, or one batch.
-
-    The wanted ``batch_id=*`` folders are found by a fresh listing and read
-    by name, so a table written by the same micro-batch is never read
-    half-made and old versions cost no reading.
-    """
-    full = _struct(f"{schema}, batch_id bigint")
-    ids = [i for i in batch_ids(spark, path)
-           if (before is None or i < before) and (after is None or i > after) and (only is None or i == only)]
-    if not ids:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all micro-batches, with their ``batch_id``; none if nothing was written yet."""
+    full = StructType.fromDDL(f"{schema}, batch_id bigint")
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
-    t = spark.read.schema(full).option("basePath", path).parquet(*[f"{path}/batch_id={i}" for i in ids])
-    # partition columns come back last; restore the declared column order
-    t = t.select(*full.fieldNames())
-    return t if where is None else t.where(where)
-
+    return spark.read.schema(full).parquet(path)
 
-@functools.lru_cache(maxsize=None)
-def _struct(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
 
-
-def accumulated(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Totals of an accumulating table: the sum of ``value`` over all batches."""
+def summed(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Totals of ``value`` per key over what each batch added."""
     return batches.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 
-def upserted(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Current rows of an upserted table: per key (nulls equal), the latest batch's row."""
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.desc("batch_id"))
-    return batches.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")
-
-
-def replaced_groups(batches: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Current rows of a group-replaced table: per group, every row of its latest batch."""
-    w = Window.partitionBy(*[F.col(g) for g in groups])
-    return (batches.withColumn("__latest", F.max("batch_id").over(w))
-            .where(F.col("batch_id") == F.col("__latest")).drop("__latest", "batch_id"))
-
-
-def upsert_add(prior: DataFrame, delta: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """New totals of the keys in ``delta``: the prior total (0 if new) plus the delta.
-
-    The join is null-safe, so null key parts form their own groups.
-    """
-    cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]
-    j = delta.alias("d").join(prior.alias("p"), cond, "left")
-    return j.select(*[F.col(f"d.{k}").alias(k) for k in keys],
-                    (F.col(f"d.{value}") + F.coalesce(F.col(f"p.{value}"), F.lit(0))).cast("bigint").alias(value))
-
-
-class VersionedTable:
-    """A table kept as per-batch versions plus periodic snapshots.
-
-    ``kind`` says how versions combine: ``log`` (every row counts),
-    ``sum`` (``value`` added per key), ``upsert`` (latest row per key) or
-    ``groups`` (all rows of the latest batch per group, ``keys`` naming the
-    group).  Versions live in ``<path>/versions/batch_id=<id>``; a snapshot
-    written at batch ``s`` holds the resolved table as of ``s`` in
-    ``<path>/snapshots/batch_id=<s>``, so readers combine one snapshot with
-    the versions after it instead of the whole history.
-    """
-
-    def __init__(self, path: str, schema: str, kind: str = "log", keys: Sequence[str] = (),
-                 value: str | None = None, partition_by: Sequence[str] = ()):
-        if kind not in ("log", "sum", "upsert", "groups"):
-            raise ValueError(f"unknown table kind {kind}")
-        if not set(partition_by) <= set(keys):
-            raise ValueError("partition columns must be part of the key")
-        self.path, self.schema, self.kind, self.keys, self.value = path, schema, kind, list(keys), value
-        self.partition_by = list(partition_by)
-
-    @property
-    def versions_path(self) -> str:
-        return f"{self.path}/versions"
-
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.path}/snapshots"
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.versions_path, batch_id, self.partition_by)
-
-    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """Rows that batch ``batch_id`` wrote."""
-        return read_batches(spark, self.versions_path, self.schema, only=batch_id).drop("batch_id")
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        if self.kind == "sum":
-            return accumulated(rows, self.keys, self.value)
-        if self.kind == "upsert":
-            return upserted(rows, self.keys)
-        if self.kind == "groups":
-            return replaced_groups(rows, self.keys)
-        return rows.drop("batch_id")
-
-    def _rows(self, spark: SparkSession, before: int | None, where: Column | None) -> DataFrame:
-        snap = None
-        if self.kind != "log":
-            snaps = [i for i in batch_ids(spark, self.snapshots_path) if before is None or i < before]
-            snap = snaps[-1] if snaps else None
-        rows = read_batches(spark, self.versions_path, self.schema, before=before, after=snap, where=where)
-        if snap is not None:
-            rows = read_batches(spark, self.snapshots_path, self.schema, only=snap, where=where).unionByName(rows)
-        return rows
-
-    def current(self, spark: SparkSession, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The resolved table, from all batches or only those before ``before``.
-
-        ``where`` may only test key columns (such as the partition column), so
-        it selects whole keys; on a partition column it prunes folders.
-        """
-        return self._resolve(self._rows(spark, before, where))
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Snapshot the table as of ``batch_id`` (inclusive); a replay rewrites the same snapshot."""
-        if self.kind == "log":
-            return
-        state = self.current(spark, before=batch_id + 1)
-        write_batch(state, self.snapshots_path, batch_id, self.partition_by)
-
-
 def replace_task_rows(df: DataFrame, path: str, task_id: int) -> None:
     """Replace one task's rows of the task-partitioned table at ``path`` with ``df``.
 

@@ -4,7 +4,7 @@ Windows are 60 seconds long and start every 10 seconds (aligned to the
 epoch), so each event lies in six windows.  Events are counted once, per
 10-second slot; a window's count is the sum of its six slots.  The streaming
 aggregation keeps its running counts in Spark's state store and emits changed
-rows in update mode; the sink upserts them by key.  Without a watermark no event is
+rows in update mode; since counts only grow, a key's largest count is its latest.  Without a watermark no event is
 dropped as late; give ``late_delay`` to bound the state.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import parse_action_time
 from ..operators.relational import top_n_per_group
-from ..operators.sinks import VersionedTable
+from ..operators.sinks import read_batches, write_batch
 from .common import run_available, run_folder, stream_table
 
 ACTION_SCHEMA = (
@@ -44,22 +44,19 @@ def _window_sums(slots: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _run(spark: SparkSession, root: str, job: str, counts_of, schema: str, keys: list[str],
-         late_delay: str | None, run_dir: str | None, max_files_per_trigger: int | None,
-         compact_every: int = 20) -> DataFrame:
+         late_delay: str | None, run_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
     source = f"{root.rstrip('/')}/user_visit_action.parquet"
     folder = run_folder(spark, job, run_dir)
-    table = VersionedTable(f"{folder}/tables/counts", schema, "upsert", ["slot", *keys])
     stream = stream_table(spark, source, ACTION_SCHEMA, max_files_per_trigger)
     timed = stream.withColumn("t", parse_action_time("action_time")).where(F.col("t").isNotNull())
     counts = _slot_counts(counts_of(timed), keys, late_delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            table.compact(batch.sparkSession, batch_id)
+        write_batch(batch, f"{folder}/counts", batch_id)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/checkpoint")
-    return _window_sums(table.current(spark), keys)
+    latest = read_batches(spark, f"{folder}/counts", schema).groupBy("slot", *keys).agg(F.max("n").alias("n"))
+    return _window_sums(latest, keys)
 
 
 def stream_hot_terms(spark: SparkSession, root: str, late_delay: str | None = None,

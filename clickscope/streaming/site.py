@@ -1,7 +1,7 @@
 """Site log stream: views, visitors, registrations and one-view visitors per event-time window.
 
 Each micro-batch is reduced in one aggregation to event counts per window and
-action, views also per page and visitor, which the sink accumulates by batch id.
+action, views also per page and visitor, which are added to a table.
 Distinct visitors and one-view visitors are then exact aggregates over the
 accumulated per-visitor counts, so no event is dropped as late and a
 replayed batch changes nothing.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.sinks import VersionedTable
+from ..operators.sinks import read_batches, summed, write_batch
 from .common import run_available, run_folder, stream_table
 
 NEWS_SCHEMA = "date string, ts_ms bigint, userid bigint, pageid bigint, section string, action string"
@@ -33,23 +33,14 @@ def batch_activity(log: DataFrame, length: str) -> DataFrame:
             .groupBy(*ACTIVITY_KEYS).agg(F.count(F.lit(1)).alias("events")))
 
 
-def activity_table(folder: str) -> VersionedTable:
-    """The accumulated event counts of a run."""
-    return VersionedTable(f"{folder}/tables/activity", ACTIVITY_SCHEMA, "sum", ACTIVITY_KEYS, "events")
-
-
 def run_site_stream(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW,
-                    run_dir: str | None = None, max_files_per_trigger: int | None = None,
-                    compact_every: int = 20) -> str:
+                    run_dir: str | None = None, max_files_per_trigger: int | None = None) -> str:
     """Consume the site log as a stream and return the run folder holding its tables."""
     source = f"{root.rstrip('/')}/news_access.parquet"
     folder = run_folder(spark, f"news_realtime-{length.replace(' ', '')}", run_dir)
-    activity = activity_table(folder)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        activity.write(batch_activity(batch, length), batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            activity.compact(batch.sparkSession, batch_id)
+        write_batch(batch_activity(batch, length), f"{folder}/activity", batch_id)
 
     log = stream_table(spark, source, NEWS_SCHEMA, max_files_per_trigger)
     run_available(log.writeStream.foreachBatch(sink), f"{folder}/checkpoint")
@@ -58,7 +49,7 @@ def run_site_stream(spark: SparkSession, root: str, length: str = DEFAULT_WINDOW
 
 def site_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Views per window, page and visitor; registrations per window; and every window with an event."""
-    activity = activity_table(folder).current(spark)
+    activity = summed(read_batches(spark, f"{folder}/activity", ACTIVITY_SCHEMA), ACTIVITY_KEYS, "events")
     visits = activity.where("action = 'view'").select(*WINDOW_KEYS, "pageid", "userid", F.col("events").alias("views"))
     regs = activity.where("action = 'register'").select(*WINDOW_KEYS, F.col("events").alias("registrations"))
     return visits, regs, activity.select(*WINDOW_KEYS).distinct()

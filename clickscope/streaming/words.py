@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.sinks import VersionedTable, read_batches
+from ..operators.sinks import read_batches, summed, write_batch
 from ..plans.corpus import text_words
 from .common import run_available, run_folder, stream_table
 
@@ -19,21 +19,13 @@ def batch_word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
-def word_table(folder: str) -> VersionedTable:
-    """Per-batch word counts of a run; their sum is the running count."""
-    return VersionedTable(f"{folder}/tables/word_counts", COUNT_SCHEMA, "sum", ["word"], "count")
-
-
 def run_word_stream(spark: SparkSession, source: str, run_dir: str | None = None,
-                    max_files_per_trigger: int | None = None, compact_every: int = 20) -> str:
+                    max_files_per_trigger: int | None = None) -> str:
     """Count the words of each micro-batch of a document stream; no state is kept between batches."""
     folder = run_folder(spark, "word_stream", run_dir)
-    counts = word_table(folder)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts.write(batch_word_counts(batch), batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            counts.compact(batch.sparkSession, batch_id)
+        write_batch(batch_word_counts(batch), f"{folder}/word_counts", batch_id)
 
     docs = stream_table(spark, source, DOCUMENT_SCHEMA, max_files_per_trigger)
     run_available(docs.writeStream.foreachBatch(sink), f"{folder}/checkpoint")
@@ -42,10 +34,11 @@ def run_word_stream(spark: SparkSession, source: str, run_dir: str | None = None
 
 def per_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(batch, word, count) for every micro-batch of a run."""
-    t = read_batches(spark, word_table(folder).versions_path, COUNT_SCHEMA)
+    t = read_batches(spark, f"{folder}/word_counts", COUNT_SCHEMA)
     return t.select(F.col("batch_id").cast("int").alias("batch"), "word", "count")
 
 
 def running_counts(spark: SparkSession, folder: str, through_batch: int | None = None) -> DataFrame:
     """Word counts over all batches so far (or through ``through_batch``)."""
-    return word_table(folder).current(spark, before=None if through_batch is None else through_batch + 1)
+    counts = read_batches(spark, f"{folder}/word_counts", COUNT_SCHEMA)
+    return summed(counts if through_batch is None else counts.where(F.col("batch_id") <= through_batch), ["word"], "count")

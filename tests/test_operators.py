@@ -83,24 +83,16 @@ def test_optional_filters(spark):
     assert df.where(rel.all_of([rel.optional_equal(F.col("p"), None)])).count() == 2
 
 
-def test_versioned_tables_resolve_the_same_with_snapshots(spark, scratch):
-    from clickscope.operators.sinks import VersionedTable
-    ddl = "k string, n bigint"
-    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 5)], [("b", 1), ("a", 1)]]
-    for kind in ("sum", "upsert", "groups", "log"):
-        plain = VersionedTable(f"{scratch}/vt-{kind}-plain", ddl, kind, ["k"], "n")
-        snap = VersionedTable(f"{scratch}/vt-{kind}-snap", ddl, kind, ["k"], "n")
-        for i, rows in enumerate(batches):
-            df = spark.createDataFrame(rows, ddl)
-            plain.write(df, i)
-            snap.write(df, i)
-            if i % 2 == 1:
-                snap.compact(spark, i)
-        snap.write(spark.createDataFrame(batches[1], ddl), 1)  # a replayed batch
-        for before in (None, 2, 3, 4):
-            assert sorted(plain.current(spark, before).collect()) == sorted(snap.current(spark, before).collect()), kind
-    total = {r["k"]: r["n"] for r in VersionedTable(f"{scratch}/vt-sum-snap", ddl, "sum", ["k"], "n").current(spark).collect()}
-    assert total == {"a": 5, "b": 3, "c": 5}
+def test_a_replayed_batch_replaces_its_own_rows(spark, scratch):
+    from clickscope.operators.sinks import read_batches, summed, write_batch
+    ddl, path = "k string, n bigint", f"{scratch}/batches"
+    assert read_batches(spark, path, ddl).count() == 0
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [], [("c", 5)], [("b", 1), ("a", 1)]]
+    for i, rows in [*enumerate(batches), (1, batches[1])]:
+        write_batch(spark.createDataFrame(rows, ddl), path, i)
+    got = read_batches(spark, path, ddl)
+    assert sorted(map(tuple, got.collect())) == sorted((*row, i) for i, rows in enumerate(batches) for row in rows)
+    assert {r["k"]: r["n"] for r in summed(got, ["k"], "n").collect()} == {"a": 5, "b": 3, "c": 5}
 
 
 def test_session_summary_does_not_depend_on_partitioning(spark):
