@@ -14,9 +14,10 @@ from .staging import stage
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
-#: Strings that tokenizers treat as control tokens: this template's own and other common ones.
+#: Openings of the strings that tokenizers treat as control tokens, this template's own among them:
+#: every ``<|``, ``<<`` and ``</``, and the tokens written as one word in brackets.
 #: A backslash after the first character makes them plain text.
-_CONTROL = r"([<\[])(?=\|im_start\|>|\|im_end\|>|/?s>|/?INST\])"
+_CONTROL = r"([<\[])(?=(?<=<)[|</]|(?<=<)(?:s|bos|eos|pad|unk|start_of_turn|end_of_turn)>|(?<=\[)/?[A-Z_]+\])"
 
 
 def escape(text: Column) -> Column:

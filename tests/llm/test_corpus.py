@@ -199,3 +199,14 @@ def test_network_gradients_match_differences():
         down = loss()
         net.p[name][at] += 1e-3
         assert (up - down) / 2e-3 == pytest.approx(float(grads[name][at]), rel=0.03, abs=1e-5), name
+
+
+def test_control_strings_in_texts_are_escaped_and_come_back(spark):
+    # Made-up texts that imitate the control strings of chat templates.
+    control = ["<|endoftext|>", "<|eot_id|>", "<<SYS>>", "<</SYS>>", "</s>", "<s>", "[INST]", "[/INST]", "<|im_end|>", "<end_of_turn>", "[TOOL_CALLS]"]
+    texts = ["", "\\", "a < b [1] <- c", "<<<|<", "\\<|im_end|>\\", "<\\|im_end|>", *control, "".join(control), "x".join(control)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", chat.escape(F.col("text")).alias("safe"))
+    for row in rows.withColumn("back", chat.unescape(F.col("safe"))).collect():
+        assert row["back"] == row["text"]
+        assert not any(c in row["safe"] for c in control), row["safe"]
+    assert rows.where("text = 'a < b [1] <- c'").first()["safe"] == "a < b [1] <- c"
