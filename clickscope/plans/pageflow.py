@@ -22,8 +22,8 @@ from .params import load_task
 
 #: Page flow used when none is given.
 DEFAULT_FLOW = (1, 2, 3, 4, 5)
-#: Page-flow task run when none is named.
-DEFAULT_PAGE_TASK = 1012
+#: Type of the tasks that the job runs; without a task id it takes the first finished one.
+TASK_TYPE = "page"
 
 
 def hop_table(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
@@ -96,10 +96,11 @@ def page_start_views(spark: SparkSession, root: str, start_date: str | None = No
     return start_views(_actions(spark, root, start_date, end_date), flow[0])
 
 
-def page_conversion_task(spark: SparkSession, root: str, task_id: int = DEFAULT_PAGE_TASK,
+def page_conversion_task(spark: SparkSession, root: str, task_id: int | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Run one page-flow task: write and return its conversion rate per hop."""
-    p = load_task(spark, root, task_id)
+    p = load_task(spark, root, task_id, TASK_TYPE)
+    task_id = p.task_id
     flow = list(p.target_page_flow or [])
     out = f"{(out_dir or output_root(spark)).rstrip('/')}/page_split_conver_rate"
     schema = ("task_id bigint, step int, from_page bigint, to_page bigint, "
