@@ -24,8 +24,8 @@ from ..operators.sinks import path_exists, replace_task_rows
 from ..sources.tables import ACTION_COLUMNS, DETAIL_COLUMNS, read_table
 from .params import TaskParams, load_task
 
-#: Session-analysis task run when none is named.
-DEFAULT_SESSION_TASK = 1018
+#: Type of the tasks that these jobs run; without a task id they take the first finished one.
+TASK_TYPE = "session"
 #: Sample size of the stratified sample (sessions over the whole range).
 DEFAULT_SAMPLE_SIZE = 1000
 DEFAULT_SEED = 17
@@ -265,34 +265,35 @@ def session_profiles(spark: SparkSession, root: str, start_date: str | None = No
                            read_table(spark, root, "user_info"))
 
 
-def session_cohort_filter(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK) -> DataFrame:
+def session_cohort_filter(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """Sessions of a task's range that pass its optional cohort tests."""
-    p = load_task(spark, root, task_id)
+    p = load_task(spark, root, task_id, TASK_TYPE)
     return cohort_sessions(_actions(spark, root), read_table(spark, root, "user_info"), p)
 
 
-def session_cohort_actions(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK) -> DataFrame:
+def session_cohort_actions(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """In-range actions of a task's kept sessions."""
-    p = load_task(spark, root, task_id)
+    p = load_task(spark, root, task_id, TASK_TYPE)
     actions = _actions(spark, root)
     kept = cohort_sessions(actions, read_table(spark, root, "user_info"), p)
     return cohort_actions(actions, kept, p)
 
 
-def session_length_stats(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK) -> DataFrame:
+def session_length_stats(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
     """Shares of a task's kept sessions per visit-length and step-length bucket."""
     return length_stats(session_cohort_filter(spark, root, task_id))
 
 
-def session_sample_quotas(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+def session_sample_quotas(spark: SparkSession, root: str, task_id: int | None = None,
                           n: int = DEFAULT_SAMPLE_SIZE) -> DataFrame:
     """Kept sessions and sample quota per start date and hour."""
     return sample_quotas(session_cohort_filter(spark, root, task_id), n)
 
 
-def session_random_extract(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+def session_random_extract(spark: SparkSession, root: str, task_id: int | None = None,
                            n: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Time-stratified random sample of a task's kept sessions."""
+    task_id = load_task(spark, root, task_id, TASK_TYPE).task_id
     kept = session_cohort_filter(spark, root, task_id)
     return sample_rows_out(stratified_sample(kept, sample_quotas(kept, n), seed, most=n), task_id)
 
@@ -307,11 +308,12 @@ def _written(spark: SparkSession, df: DataFrame, out_dir: str | None, table: str
     return back.select(*df.columns)
 
 
-def session_sample_details(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+def session_sample_details(spark: SparkSession, root: str, task_id: int | None = None,
                            n: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED,
                            out_dir: str | None = None) -> DataFrame:
     """In-range actions of the sampled sessions, written to ``session_detail`` for the task."""
-    p = load_task(spark, root, task_id)
+    p = load_task(spark, root, task_id, TASK_TYPE)
+    task_id = p.task_id
     actions = _actions(spark, root)
     kept = cohort_sessions(actions, read_table(spark, root, "user_info"), p)
     sample = stratified_sample(kept, sample_quotas(kept, n), seed, most=n)
@@ -319,7 +321,7 @@ def session_sample_details(spark: SparkSession, root: str, task_id: int = DEFAUL
     return _written(spark, rows, out_dir, "session_detail", task_id)
 
 
-def session_sample_details_by_seed(spark: SparkSession, root: str, seeds: Sequence[int] = tuple(range(1, 21)), task_id: int = DEFAULT_SESSION_TASK,
+def session_sample_details_by_seed(spark: SparkSession, root: str, seeds: Sequence[int] = tuple(range(1, 21)), task_id: int | None = None,
                                    n: int = DEFAULT_SAMPLE_SIZE, out_dir: str | None = None) -> DataFrame:
     """In-range actions of the sessions that each of several seeds draws.
 
@@ -327,7 +329,8 @@ def session_sample_details_by_seed(spark: SparkSession, root: str, seeds: Sequen
     one by one.  The table ``session_draw_counts`` tells for every kept session
     how many seeds drew it, 0 included, to check that the draws are even.
     """
-    p = load_task(spark, root, task_id)
+    p = load_task(spark, root, task_id, TASK_TYPE)
+    task_id = p.task_id
     actions = _actions(spark, root)
     kept = Materialized(cohort_sessions(actions, read_table(spark, root, "user_info"), p).select("session_id", "start_time"), f"task-{task_id}-kept")
     wanted = F.explode(F.array([F.lit(int(s)) for s in sorted(set(seeds))]).cast("array<bigint>"))
@@ -341,9 +344,10 @@ def session_sample_details_by_seed(spark: SparkSession, root: str, seeds: Sequen
             .select("seed", F.lit(task_id).cast("bigint").alias("task_id"), *DETAIL_COLUMNS))
 
 
-def top10_category(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+def top10_category(spark: SparkSession, root: str, task_id: int | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """Top ten categories of a task's kept sessions, written to ``top10_category``."""
+    task_id = load_task(spark, root, task_id, TASK_TYPE).task_id
     acts = session_cohort_actions(spark, root, task_id)
     top = top_categories(category_counts(acts), 10).select(
         F.lit(task_id).cast("bigint").alias("task_id"), "rank", "category_id",
@@ -356,9 +360,10 @@ def _session_categories(acts: DataFrame, task_id: int) -> Materialized:
     return Materialized(category_counts(acts, "session_id"), f"task-{task_id}-categories")
 
 
-def top10_session(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+def top10_session(spark: SparkSession, root: str, task_id: int | None = None,
                   out_dir: str | None = None) -> DataFrame:
     """For each top-ten category of a task, its ten most clicking kept sessions (``top10_session``)."""
+    task_id = load_task(spark, root, task_id, TASK_TYPE).task_id
     held = _session_categories(session_cohort_actions(spark, root, task_id), task_id)
     try:
         top = top_sessions_per_category(held.df, top_categories(held.df, 10), 10)
@@ -368,10 +373,11 @@ def top10_session(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION
         held.release()
 
 
-def top_session_details(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+def top_session_details(spark: SparkSession, root: str, task_id: int | None = None,
                         out_dir: str | None = None) -> DataFrame:
     """In-range actions of a task's top sessions, each action once, written apart from the sample's details."""
-    p = load_task(spark, root, task_id)
+    p = load_task(spark, root, task_id, TASK_TYPE)
+    task_id = p.task_id
     held = _session_categories(session_cohort_actions(spark, root, task_id), task_id)
     try:
         top = top_sessions_per_category(held.df, top_categories(held.df, 10), 10)
@@ -385,7 +391,7 @@ OUTPUT_TABLES = ["session_aggr_stat", "session_random_extract", "session_detail"
                  "top10_category", "top10_session", "top10_session_detail"]
 
 
-def session_analysis_task(spark: SparkSession, root: str, task_id: int = DEFAULT_SESSION_TASK,
+def session_analysis_task(spark: SparkSession, root: str, task_id: int | None = None,
                           out_dir: str | None = None, n: int = DEFAULT_SAMPLE_SIZE,
                           seed: int = DEFAULT_SEED) -> DataFrame:
     """Run one session-analysis task end to end and return its ``session_aggr_stat`` row.
@@ -397,7 +403,8 @@ def session_analysis_task(spark: SparkSession, root: str, task_id: int = DEFAULT
     also cuts their lineage) and removed when the task is done.  Details are
     read from the log for the sessions chosen, never copied for all.
     """
-    p = load_task(spark, root, task_id)
+    p = load_task(spark, root, task_id, TASK_TYPE)
+    task_id = p.task_id
     out = (out_dir or output_root(spark)).rstrip("/")
     actions = range_actions(_actions(spark, root), p.start_date, p.end_date)
     kept_m = Materialized(cohort_sessions(actions, read_table(spark, root, "user_info"), p),
