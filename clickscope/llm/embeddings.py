@@ -4,7 +4,9 @@ Vectors are scaled to length one, turned to their principal axes and sorted
 by grid cell, so near vectors stand near each other in the sequence.  The join
 compares intervals of the sequence, starting from the whole: pairs whose
 bounding boxes are farther apart than epsilon are dropped, the others are
-split further, down to blocks that are compared by matrix product.
+split further, down to blocks that are compared by matrix product.  The near
+pairs of blocks are compared in rounds that each move a bounded part of them,
+so the disk that a join needs grows with the vectors, not with the pairs.
 """
 
 from __future__ import annotations
@@ -20,10 +22,14 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .components import components
-from .staging import settings, stage
+from .staging import release, stage
 
 #: Vectors in a block, and intervals that one interval of the next level spans.
 BLOCK, FAN = 2048, 8
+#: Groups of blocks at least, and blocks in a group at most: a task compares two groups.
+GROUPS, GROUP_BLOCKS = 24, 64
+#: Blocks that a round may move even if that is more than each block twice.
+ROUND_BLOCKS = 512
 #: Principal dimensions that the grid and the bounding boxes use.
 GRID_DIMS = 12
 
@@ -60,17 +66,16 @@ def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
 
 
 def _blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
-    """The sorted sequence as blocks: block, low and high corner, and the ids, weights and unit vectors as bytes."""
+    """The sorted sequence as blocks: block, low and high corner, and the ids, weights and vectors (as given) as bytes."""
     grid = min(GRID_DIMS, axes.shape[0])
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = _unit(_matrix(batch.column(2))) @ axes
-                cells = np.floor(rows[:, :grid] / epsilon).astype(np.int32)
+                near = _unit(_matrix(batch.column(2))) @ axes[:, :grid]
+                cells = np.floor(near / epsilon).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(list(cells), pa.list_(pa.int32())),
-                     pa.array([r.tobytes() for r in rows], pa.binary())], ["id", "weight", "cell", "v"])
+                    [batch.column(0), batch.column(1), pa.array(list(cells), pa.list_(pa.int32())), batch.column(2)], ["id", "weight", "cell", "v"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -78,10 +83,10 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
         part, n, waiting = TaskContext.get().partitionId(), 0, []
 
         def block(rows: pa.Table) -> pa.RecordBatch:
-            v = np.frombuffer(b"".join(rows.column("v").to_pylist())).reshape(rows.num_rows, -1)
-            near = v[:, :grid]
+            v = rows.column("v").combine_chunks()
+            near = _unit(_matrix(v)) @ axes[:, :grid]
             values = [(part << 32) + n, near.min(axis=0), near.max(axis=0), rows.column("id").to_numpy().tobytes(),
-                      rows.column("weight").to_numpy().tobytes(), v.tobytes()]
+                      rows.column("weight").to_numpy().tobytes(), v.flatten().to_numpy(zero_copy_only=False).tobytes()]
             kinds = [pa.int64(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.binary(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(values, kinds)],
                                               ["block", "low", "high", "ids", "weights", "v"])
@@ -96,15 +101,16 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
         if sum(b.num_rows for b in waiting):
             yield block(pa.Table.from_batches(waiting))
 
-    placed = stage(vectors.select("id", "weight", "v").mapInArrow(locate, "id long, weight long, cell array<int>, v binary"), "grid-cells")
-    parts = max(1, min(placed.count() // BLOCK, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    kept = vectors.schema["v"].dataType.simpleString()
+    placed = vectors.select("id", "weight", "v").mapInArrow(locate, f"id long, weight long, cell array<int>, v {kept}")
+    parts = max(1, min(vectors.count() // BLOCK, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     ordered = placed.repartitionByRange(parts, "cell", "id").sortWithinPartitions("cell", "id")
     kind = "block long, low array<double>, high array<double>, ids binary, weights binary, v binary"
     return stage(ordered.mapInArrow(pack, kind), "grid-blocks")
 
 
 def near_intervals(boxes: DataFrame, epsilon: float) -> DataFrame:
-    """Pairs (block_a, block_b), the first not after the second, of blocks whose boxes are at most epsilon apart.
+    """Pairs (a, b, block_a, block_b) of blocks whose boxes are at most epsilon apart; a and b are their places, a <= b.
 
     The search starts from the whole sequence.  Level by level, a pair of
     intervals is replaced by the pairs of their parts that are still near; a
@@ -134,7 +140,7 @@ def near_intervals(boxes: DataFrame, epsilon: float) -> DataFrame:
                       .select(F.col("a_at").alias("a"), F.col("b_at").alias("b")), "grid-pairs")
     names = levels[0].select("at", "block")
     return (pairs.join(names.select(F.col("at").alias("a"), F.col("block").alias("block_a")), "a")
-            .join(names.select(F.col("at").alias("b"), F.col("block").alias("block_b")), "b").select("block_a", "block_b"))
+            .join(names.select(F.col("at").alias("b"), F.col("block").alias("block_b")), "b").select("a", "b", "block_a", "block_b"))
 
 
 def _linked(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
@@ -163,44 +169,75 @@ def _groups(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, col
 
 
-def _compare(least: float):
-    """Per pair of blocks: the links each vector gets from it, and one other vector it is connected to."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in range(batch.num_rows):
-                a, b, ids_a, weight_a, v_a, ids_b, weight_b, v_b = (batch.column(c)[r].as_py() for c in range(8))
-                ids_a, ids_b = np.frombuffer(ids_a, np.int64), np.frombuffer(ids_b, np.int64)
-                near = _linked(np.frombuffer(v_a).reshape(len(ids_a), -1), np.frombuffer(v_b).reshape(len(ids_b), -1), least)
+def _compare(least: float, kind: type):
+    """For two groups of blocks: the links each vector gets from a pair of blocks, and one other vector it is connected to."""
+
+    def run(table: pa.Table) -> pa.Table:
+        blocks, found = {}, []
+        for r in table.to_batches():
+            for block, ids, weights, v in zip(*(r.column(c).to_pylist() for c in ("block", "ids", "weights", "v"))):
+                ids = np.frombuffer(ids, np.int64)
+                blocks[block] = ids, np.frombuffer(weights, np.int64).astype(np.float64), np.frombuffer(v, kind).reshape(len(ids), -1)
+        for a, partners in zip(table.column("block").to_pylist(), table.column("partners").to_pylist()):
+            ids_a, weight_a, v_a = blocks[a]
+            unit = _unit(v_a.astype(np.float64)) if partners else None
+            for b in partners:
+                ids_b, weight_b, v_b = blocks[b]
+                near = _linked(unit, _unit(v_b.astype(np.float64)), least)
                 if a == b:
                     np.fill_diagonal(near, False)
                 row, col = _groups(near)
-                to_a = near @ np.frombuffer(weight_b, np.int64).astype(np.float64)
-                to_b = np.frombuffer(weight_a, np.int64).astype(np.float64) @ near * (a != b)  # within a block each link stands twice
+                to_a, to_b = near @ weight_b, weight_a @ near * (a != b)  # within a block each link stands twice
                 for ids, group, links in ((ids_a, row, to_a), (ids_b, col, to_b)):
                     hit = np.flatnonzero(group >= 0)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(ids_a[group[hit]]), pa.array(links[hit].astype(np.int64))],
-                                                     ["id", "other", "links"])
+                    found.append(pa.table({"id": ids[hit], "other": ids_a[group[hit]], "links": links[hit].astype(np.int64)}))
+        return pa.concat_tables(found)
 
     return run
 
 
+def _links(blocks: DataFrame, pairs: DataFrame, least: float, kind: type) -> list[DataFrame]:
+    """What ``_compare`` finds for all ``pairs``, as one written table for each round.
+
+    Places are dealt into groups, and a pair belongs to the two groups of its
+    blocks.  Groups that lie equally far apart on a circle are compared in the
+    same round, so every block is moved at most twice for each distance.
+    """
+    count = blocks.count()
+    size = min(GROUP_BLOCKS, -(-count // GROUPS)) or 1
+    groups = -(-count // size) or 1
+    a, b = (F.floor(F.col(c) / size) for c in ("a", "b"))
+    distances = max(1, min(groups // 2 + 1, ROUND_BLOCKS // (2 * count or 1)))  # in a round
+    tiles = pairs.select("block_a", "block_b", (a * groups + b).alias("tile"), F.floor(F.least(b - a, groups - b + a) / distances).alias("round"))
+    found = []
+    for r in range(groups // 2 // distances + 1):
+        now = tiles.where(F.col("round") == r)
+        sides = now.select("tile", F.col("block_a").alias("block"), F.col("block_b").alias("partner")).union(
+            now.select("tile", "block_b", F.lit(None).cast("long")))
+        wanted = sides.groupBy("tile", "block").agg(F.collect_list("partner").alias("partners"))  # a few rows for each block, not for each vector
+        moved = blocks.select("block", "ids", "weights", "v").join(F.broadcast(wanted), "block").repartition(2 * groups * distances, "tile")
+        found.append(stage(moved.groupBy("tile").applyInArrow(_compare(least, kind), "id long, other long, links long"), "vector-links"))
+    return found
+
+
 def _near_of_one_length(rows: DataFrame, dims: int, least: float) -> DataFrame:
     """The result of ``near_vectors`` for usable vectors of ``dims`` components."""
-    copies = stage(rows.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")), "vectors")
+    key = ["hash", "hash_back"]  # 128 bits stand for a vector where only equality counts
+    rows = rows.withColumns({"hash": F.xxhash64("v"), "hash_back": F.xxhash64(F.reverse("v"))})
+    copies = stage(rows.groupBy(*key, "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")), "vectors")
     epsilon = math.sqrt(max(0.0, 2 - 2 * least)) + 1e-9
     blocks = _blocks(copies, principal_axes(copies, dims), epsilon)
-    pairs = near_intervals(blocks.select("block", "low", "high"), epsilon)
-    side = lambda s: blocks.select(F.col("block").alias(f"block_{s}"), F.col("ids").alias(f"ids_{s}"), F.col("weights").alias(f"weights_{s}"), F.col("v").alias(f"v_{s}"))
-    wide = (pairs.join(side("a"), "block_a").join(side("b"), "block_b")
-            .select("block_a", "block_b", "ids_a", "weights_a", "v_a", "ids_b", "weights_b", "v_b"))
-    with settings(rows.sparkSession, spark__sql__execution__arrow__maxRecordsPerBatch="16"):
-        found = stage(wide.mapInArrow(_compare(least), "id long, other long, links long"), "vector-links")
+    names = stage(copies.drop("v"), "vector-names")
+    release(copies)
+    pairs = stage(near_intervals(blocks.select("block", "low", "high"), epsilon), "near-blocks")
+    kind = np.float32 if rows.schema["v"].dataType.simpleString() == "array<float>" else np.float64
+    found = reduce(DataFrame.union, _links(blocks, pairs, least, kind))
+    release(blocks, pairs)
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found, "id", "other").withColumnsRenamed({"node": "id"})
-    merged = copies.join(counts, "id", "left").join(groups, "id", "left").select(
-        "v", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    return rows.join(merged, "v").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+    merged = names.join(counts, "id", "left").join(groups, "id", "left").select(
+        *key, (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    return rows.select("vec_id", *key).join(merged, key).select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -213,7 +250,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, vec_id: str = "vec_id"
     nothing, and neither do rows without an id.  Equal vectors are compared
     once.  Rows that repeat an id count as separate vectors of one component.
     """
-    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("v"))
+    single = vectors.select(embedding).dtypes[0][1] == "array<float>"  # kept as they are, they take half the room
+    rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), (F.col(embedding) if single else F.col(embedding).cast("array<double>")).alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.withColumn("v", F.when(F.col("vec_id").isNotNull() & finite & F.exists("v", lambda x: x != 0), F.col("v")))
     alone = rows.where("v is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

@@ -79,6 +79,18 @@ def test_near_vectors_match_brute_force(spark):
     assert all((got[1000 + i]["n_links"], got[1000 + i]["kept"]) == (0, True) for i in range(len(odd)))
 
 
+def test_near_vectors_are_compared_in_rounds_that_move_few_blocks(spark, monkeypatch):
+    for name, value in (("BLOCK", 16), ("GROUPS", 4), ("ROUND_BLOCKS", 1)):
+        monkeypatch.setattr(embeddings, name, value)
+    rounds, links = [], embeddings._links
+    monkeypatch.setattr(embeddings, "_links", lambda *a: rounds.append(links(*a)) or rounds[-1])
+    v = np.random.default_rng(3).normal(size=(150, 3)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(v)], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r["n_links"] for r in embeddings.near_vectors(vectors).collect()}
+    unit = v.astype(float) / np.linalg.norm(v.astype(float), axis=1)[:, None]
+    assert len(rounds[0]) == 3 and got == dict(enumerate((unit @ unit.T >= 0.95).sum(axis=1) - 1))
+
+
 def test_vectors_of_every_length_are_joined(spark):
     rows = [(5, [1.0, 0.0]), (3, [2.0, 0.01]), (1, [0.0, 1.0]), (7, [1.0, 2.0, 3.0]), (8, [1.0, 2.0, 3.0]), (9, [1.0, 2.0, 3.1]), (None, [1.0, 0.0])]
     got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
