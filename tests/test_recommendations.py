@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from clickscope.plans import recommendations
 
 from .conftest import ACTION_DDL
@@ -43,3 +44,19 @@ def test_interest_counts_clicks_orders_and_payments(spark, tables):
     left = recommendations.user_product_recommendations(spark, root).collect()
     assert sorted((r["user_id"], r["product_id"]) for r in left) == [(1, 8), (3, 5), (3, 6)]
     assert recommendations.user_product_recommendations(spark, tables(user_visit_action=([], ACTION_DDL))).count() == 0
+
+
+def test_search_in_blocks_finds_each_users_best_untouched_products(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "USER_BLOCK", 50)
+    monkeypatch.setattr(recommendations, "PRODUCT_BLOCK", 700)
+    rng = np.random.default_rng(3)
+    tastes, traits = rng.normal(size=(130, 4)).astype(np.float32), rng.normal(size=(1500, 4)).astype(np.float32)
+    seen = [set(rng.choice(1500, 1499 if u == 7 else 1 + u, replace=False).tolist()) for u in range(130)]
+    features = lambda m: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id int, features array<float>")
+    touched = spark.createDataFrame([(u, p) for u, own in enumerate(seen) for p in own], "user int, product int")
+    found = {}
+    for r in recommendations.best_unseen(features(tastes), features(traits), touched, 5, 4).collect():
+        found.setdefault(r["user"], []).append((-r["rating"], r["product"]))
+    for u, scores in enumerate(tastes @ traits.T):
+        best = [p for p in np.argsort(-scores).tolist() if p not in seen[u]][:5]
+        assert [p for _, p in sorted(found[u])][:5] == best
