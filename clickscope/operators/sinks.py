@@ -24,17 +24,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (idempotent on replay)."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store ``df`` as the rows that micro-batch ``batch_id`` adds to the table at ``path``."""
-    write_partitions(df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), path, ["batch_id"])
+    """Store ``df`` as the rows that micro-batch ``batch_id`` adds to the table at ``path``.
+
+    The rows go straight to the batch's partition; if Spark dealt them out by
+    a partition column, it would sort all of them first.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

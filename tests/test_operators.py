@@ -95,6 +95,14 @@ def test_a_replayed_batch_replaces_its_own_rows(spark, scratch):
     assert {r["k"]: r["n"] for r in summed(got, ["k"], "n").collect()} == {"a": 5, "b": 3, "c": 5}
 
 
+def test_a_batch_that_is_empty_when_replayed_leaves_no_rows(spark, scratch):
+    from clickscope.operators.sinks import read_batches, write_batch
+    ddl, path = "k string, n bigint", f"{scratch}/emptied-batch"
+    for i, rows in [(0, [("a", 1)]), (1, [("b", 2)]), (0, [])]:
+        write_batch(spark.createDataFrame(rows, ddl), path, i)
+    assert [tuple(r) for r in read_batches(spark, path, ddl).collect()] == [("b", 2, 1)]
+
+
 def test_session_summary_does_not_depend_on_partitioning(spark):
     import random
 
